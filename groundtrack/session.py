@@ -64,6 +64,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Atomic rename on file systems that support it (HDFS, local)."""
     fs, hsrc = _fs(spark, src)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from groundtrack import schemas
-from groundtrack.session import path_exists
+from groundtrack.session import is_dir, path_exists
 
 CATALOG_TABLE = "catalog_loads"
 POSITIONS_TABLE = "sat_positions"
@@ -94,3 +94,16 @@ def read_position_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CATALOG_TABLE).parquet(path)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table read as a file stream with a declared schema. A table
+    stored as a folder streams every file that lands in it; a table stored
+    as a single file streams through its folder with a name filter."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, file_name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
