@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from groundtrack.operators import catalog as cat
 from groundtrack.operators import positions as pos
 from groundtrack.plans import settings
-from groundtrack.session import use_utc
+from groundtrack.session import fresh_dir, use_utc
 from groundtrack.sources import tables
 
 
@@ -220,3 +222,40 @@ SCAN_POSITIONS_SQL = 'SELECT name, latitude, "timestamp" FROM sat_positions'
 
 def scan_positions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.scan(_positions(spark, tables_dir), settings.POSITION_SCAN_COLUMNS)
+
+
+DASHBOARD_PANELS = (
+    "kpis",
+    "latest_position_trails",
+    "latitude_series",
+    "latitude_histogram",
+    "object_report",
+    "type_distribution",
+)
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Recompute every dashboard panel over the current tables and store each
+    under ``out_dir/<panel>``; returns the row count of each stored panel.
+    Each panel reads only the columns it needs; none is collected to the
+    driver."""
+    positions = _positions(spark, tables_dir)
+    panels = {
+        "kpis": pos.dashboard_kpis(positions),
+        "latest_position_trails": pos.latest_position_trails(positions),
+        "latitude_series": pos.latitude_series(positions),
+        "latitude_histogram": pos.latitude_histogram(positions),
+        "object_report": pos.rank_object_report(pos.object_report(positions)),
+        "type_distribution": cat.type_distribution(tables.read_catalog(spark, tables_dir)),
+    }
+    counts = None
+    for name in DASHBOARD_PANELS:
+        path = f"{out_dir.rstrip('/')}/{name}"
+        panels[name].write.mode("errorifexists").parquet(path)
+        stored = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("panel"), "rows")
+        counts = stored if counts is None else counts.unionByName(stored)
+    return counts
+
+
+def dashboard_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return refresh_dashboard(spark, tables_dir, out_dir or fresh_dir(spark, "dashboard"))

@@ -129,3 +129,11 @@ def test_trail_first_point(spark):
     got = pos.display_trail(_positions(spark, [("x", 1, 0.0, 0.0, 1.0, t0)])).orderBy("k").collect()
     assert len(got) == 60
     assert got[0].k == 0 and got[0].trail_lon == pytest.approx(-90.0) and got[0].trail_lat == pytest.approx(0.0, abs=1e-12)
+
+
+def test_dashboard_refresh_stores_every_panel(spark, sf001):
+    got = {r.panel: r.rows for r in d.dashboard_refresh_job(spark, sf001).collect()}
+    assert set(got) == set(d.DASHBOARD_PANELS)
+    assert got["kpis"] == 1
+    assert got["latitude_series"] == d.latitude_series_job(spark, sf001).count()
+    assert got["latest_position_trails"] == 60 * d.latest_positions_job(spark, sf001).count()
