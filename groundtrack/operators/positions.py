@@ -26,7 +26,7 @@ RETENTION = dt.timedelta(hours=24)
 LATITUDE_BINS = 30
 
 
-def latest_positions(positions: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def latest_positions(positions: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Each named object's rows at its newest timestamp, ties and repeats kept.
 
     Two phases instead of a ranking window (which would put a hot object's
@@ -34,11 +34,14 @@ def latest_positions(positions: DataFrame, max_broadcast_rows: int = DEFAULT_BRO
     aggregate, then a semi-join on (name, timestamp) keeps the matching rows.
     The per-name side is broadcast only when its measured size allows;
     otherwise the join shuffles on (name, timestamp), which spreads a hot
-    name over many partitions.
+    name over many partitions. With ``max_broadcast_rows=None`` the side is
+    not materialized and adaptive execution picks the join at run time (used
+    per micro-batch, where writing a checkpoint each time would pile up).
     """
     named = positions.where(F.col("name").isNotNull() & F.col("timestamp").isNotNull())
     newest = named.groupBy("name").agg(F.max("timestamp").alias("timestamp"))
-    newest = broadcast_if_small(newest, max_broadcast_rows)
+    if max_broadcast_rows is not None:
+        newest = broadcast_if_small(newest, max_broadcast_rows)
     return named.join(newest, ["name", "timestamp"], "left_semi").select(
         "name", "latitude", "longitude", "altitude_km", "timestamp"
     )

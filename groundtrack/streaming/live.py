@@ -220,7 +220,7 @@ def latest_merger(state_dir: str):
         previous = snapshots.latest_version(spark, state_dir, before=batch_id)
         if previous is not None:
             rows = rows.unionByName(spark.read.schema(LATEST).parquet(previous))
-        snapshots.commit_version(pos.latest_positions(rows), state_dir, batch_id)
+        snapshots.commit_version(pos.latest_positions(rows, max_broadcast_rows=None), state_dir, batch_id)
 
     return merge
 
