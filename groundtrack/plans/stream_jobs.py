@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtrack.plans import settings
-from groundtrack.schemas import POSITION_COLUMNS, POSITION_TABLE, REJECT
+from groundtrack.schemas import MESSAGE, POSITION_COLUMNS, POSITION_TABLE, REJECT
 from groundtrack.session import fresh_dir, use_utc
 from groundtrack.sources import tables, topics
 from groundtrack.streaming import feed, ingest, live, snapshots
@@ -115,3 +115,22 @@ def stream_position_feed_job(spark: SparkSession, tables_dir: str, ticks: int =
     sets = tables.read_tle_sets(spark, tables_dir)
     feed.run_feed(spark, sets, f"{work_dir}/topic", f"{work_dir}/checkpoint", start=start, ticks=ticks)
     return topics.read_message_text(spark, f"{work_dir}/topic")
+
+
+def positions_subscribe_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Subscribe to the message topic from its latest offset, deliver what
+    arrives until now into a sink, and return the delivered messages. Over a
+    topic that receives nothing new during the run, that is no message."""
+    use_utc(spark)
+    work_dir = work_dir or fresh_dir(spark, "subscription")
+    path = tables.table_path(tables_dir, tables.MESSAGES_TABLE)
+    fresh = topics.subscribe_from_latest(spark, path)
+    (
+        fresh.writeStream.format("parquet")
+        .option("path", f"{work_dir}/delivered")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return spark.read.schema(MESSAGE).parquet(f"{work_dir}/delivered")

@@ -109,6 +109,8 @@ def _messages(spark, payloads):
 
 
 def test_edge_messages(spark):
+    # Payloads below are made up for the test, including the deliberately
+    # truncated, non-UTF-8 and otherwise corrupted ones.
     good = '"name": "X", "norad_id": 7, "latitude": 1.5, "longitude": -2.25, "altitude_km": 400.0'
     payloads = [
         "{" + good + ', "timestamp": "2026-06-16T02:00:00+02:00", "extra": [1, 2]}',
@@ -124,7 +126,7 @@ def test_edge_messages(spark):
         '{"name": "X", "norad_id": 7, "lat',
         b'\xff\xfe{"name": "X"}',
         "[1, 2, 3]",
-        # Made up for the test: a payload that repeats a key; the last value wins.
+        # A payload that repeats a key; the last value wins.
         "{" + good + ', "timestamp": "2026-06-16T00:00:00+00:00", "name": "Y"}',
     ]
     got = {r.msg_offset: r for r in msg.classify(_messages(spark, payloads)).collect()}

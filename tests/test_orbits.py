@@ -83,6 +83,7 @@ def test_samples_ground_tracks_stay_in_bands(spark):
 
 def test_bad_sets_and_statuses(spark):
     good1, good2 = SAMPLES[0][1], SAMPLES[0][2]
+    # Element sets deliberately corrupted for the test.
     rows = [
         ("SHORT", good1, good2[:40]),
         ("NONNUM", good1, good2[:10] + "x" + good2[11:]),

@@ -113,3 +113,32 @@ def test_feed_publishes_one_message_per_set_per_tick(spark, sf001):
     assert instants == [dt.datetime(2026, 6, 16, 0, 0, s) for s in (0, 10, 20)]
     per_tick = classified.groupBy("timestamp").count().select("count").distinct().collect()
     assert len(per_tick) == 1
+
+
+def test_subscription_starts_at_latest_offset(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    stored = tables.read_messages(spark, sf001)
+    stored.where("msg_offset % 2 = 0").write.parquet(f"{folder}/topic")
+    from groundtrack.sources import topics
+
+    stream = topics.subscribe_from_latest(spark, f"{folder}/topic")
+    received = []
+    query = stream.writeStream.foreachBatch(lambda df, _id: received.extend(df.collect())).trigger(
+        processingTime="1 second"
+    ).option("checkpointLocation", f"{folder}/cp").start()
+    try:
+        query.processAllAvailable()
+        assert received == []  # nothing new yet: a new subscriber starts at the latest offset
+        latest = stored.agg(F.max("msg_offset")).first()[0]
+        later = spark.createDataFrame(
+            [(0, latest + 1000, dt.datetime(2026, 6, 17, tzinfo=UTC), b"{}")], "topic_partition int, msg_offset bigint, published_at timestamp, value binary"
+        )
+        later.write.mode("append").parquet(f"{folder}/topic")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(r.topic_partition, r.msg_offset) for r in received] == [(0, latest + 1000)]
+
+
+def test_subscribe_job_over_a_quiet_topic_delivers_nothing(spark, sf001):
+    assert stream_jobs.positions_subscribe_job(spark, sf001).count() == 0
