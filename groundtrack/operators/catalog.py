@@ -174,3 +174,36 @@ def staging_summary(envelopes: DataFrame) -> DataFrame:
         F.coalesce(F.first("by_type", ignorenulls=True), F.create_map().cast("map<string,bigint>")).alias("by_type"),
         F.coalesce(F.first("object_names", ignorenulls=True), F.array().cast("array<string>")).alias("object_names"),
     )
+
+
+def catalog_changes(catalog: DataFrame) -> DataFrame:
+    """Objects entering and leaving the catalog from one load to the next.
+
+    One row per load (distinct load time) with the previous load's time and
+    the number of catalog numbers added, removed and kept relative to it;
+    the first load has no previous load and counts everything as added.
+    Catalog numbers are compared as sets, so repeated records count once.
+    The load table (one row per load) is the only broadcast side.
+    """
+    ids = catalog.select("fetched_at", "norad_cat_id").where(F.col("norad_cat_id").isNotNull()).distinct()
+    loads = catalog.select("fetched_at").distinct()
+    chain = loads.select(
+        "fetched_at", F.lag("fetched_at").over(Window.orderBy("fetched_at")).alias("previous_fetched_at")
+    )
+    current = ids.join(F.broadcast(chain), ["fetched_at"])
+    earlier = ids.select(F.col("fetched_at").alias("previous_fetched_at"), "norad_cat_id", F.lit(True).alias("_seen"))
+    matched = current.join(earlier, ["previous_fetched_at", "norad_cat_id"], "left")
+    per_load = matched.groupBy("fetched_at").agg(
+        F.count(F.lit(1)).alias("_total"), F.count_if(F.coalesce("_seen", F.lit(False))).alias("kept")
+    )
+    sizes = per_load.select(F.col("fetched_at").alias("previous_fetched_at"), F.col("_total").alias("_previous_total"))
+    with_previous = chain.join(per_load, ["fetched_at"], "left").join(
+        F.broadcast(sizes), ["previous_fetched_at"], "left"
+    )
+    return with_previous.select(
+        "fetched_at",
+        "previous_fetched_at",
+        (F.coalesce("_total", F.lit(0)) - F.coalesce("kept", F.lit(0))).cast("long").alias("added"),
+        (F.coalesce("_previous_total", F.lit(0)) - F.coalesce("kept", F.lit(0))).cast("long").alias("removed"),
+        F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
+    )

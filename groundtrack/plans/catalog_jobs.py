@@ -227,3 +227,33 @@ def summary_write_job(spark: SparkSession, tables_dir: str, summary_path: str |
     summary_path = summary_path or fresh_dir(spark, "summary")
     documents.write_summary(cat.staging_summary(_staging_docs(spark, tables_dir)), summary_path)
     return documents.read_summary(spark, summary_path)
+
+
+CATALOG_CHANGES_SQL = """
+WITH ids AS (
+  SELECT DISTINCT fetched_at, norad_cat_id FROM catalog_loads WHERE norad_cat_id IS NOT NULL
+), chain AS (
+  SELECT fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at) AS previous_fetched_at
+  FROM (SELECT DISTINCT fetched_at FROM catalog_loads) l
+), totals AS (
+  SELECT fetched_at, count(*) AS total FROM ids GROUP BY fetched_at
+), kept AS (
+  SELECT c.fetched_at, count(*) AS kept
+  FROM chain c JOIN ids cur ON cur.fetched_at = c.fetched_at
+  JOIN ids prev ON prev.fetched_at = c.previous_fetched_at AND prev.norad_cat_id = cur.norad_cat_id
+  GROUP BY c.fetched_at
+)
+SELECT c.fetched_at, c.previous_fetched_at,
+       coalesce(t.total, 0) - coalesce(k.kept, 0) AS added,
+       coalesce(p.total, 0) - coalesce(k.kept, 0) AS removed,
+       coalesce(k.kept, 0) AS kept
+FROM chain c
+LEFT JOIN totals t ON t.fetched_at = c.fetched_at
+LEFT JOIN totals p ON p.fetched_at = c.previous_fetched_at
+LEFT JOIN kept k ON k.fetched_at = c.fetched_at
+"""
+
+
+def catalog_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects added, removed and kept between consecutive catalog loads."""
+    return cat.catalog_changes(_catalog(spark, tables_dir))

@@ -28,6 +28,7 @@ CASES = [
     (cj.staging_summary_job, cj.STAGING_SUMMARY_SQL),
     (cj.summary_write_job, cj.STAGING_SUMMARY_SQL),
     (position_store.positions_append_job, position_store.POSITIONS_APPEND_SQL),
+    (cj.catalog_changes_job, cj.CATALOG_CHANGES_SQL),
 ]
 
 
@@ -182,3 +183,10 @@ def test_maintenance_stops_at_empty_gate(spark):
         )
     assert not os.path.exists(f"{folder}/summary")
     assert documents.read_position_log(spark, f"{folder}/log").count() == 1
+
+
+def test_catalog_changes_between_loads(spark):
+    first, second = dt.datetime(2026, 6, 15, tzinfo=UTC), dt.datetime(2026, 6, 16, tzinfo=UTC)
+    loads = _load(spark, first, [1, 2, 3, 3]).unionByName(_load(spark, second, [2, 3, 4, 5]))
+    got = {r.fetched_at.day: (r.added, r.removed, r.kept) for r in cat.catalog_changes(loads).collect()}
+    assert got == {15: (3, 0, 0), 16: (2, 1, 2)}
