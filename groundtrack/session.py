@@ -31,19 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from the session; only a local-mode session without the setting gets
     a fresh private folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or (current.get() if current.isDefined() else None)
     if not root:
-        existing = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = existing.get() if existing.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (context.master or "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; point it at shared storage before running jobs"
             )
         root = tempfile.mkdtemp(prefix="groundtrack-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not current.isDefined():
+        context.setCheckpointDir(root)
     return root
 
 
