@@ -12,7 +12,7 @@ from groundtrack.operators import catalog as cat
 from groundtrack.operators import orbits
 from groundtrack.operators.messages import message_encode
 from groundtrack.plans import settings
-from groundtrack.session import fresh_dir, use_utc
+from groundtrack.session import fresh_dir, materialize, use_utc
 from groundtrack.sources import tables, topics
 
 
@@ -36,7 +36,8 @@ def propagate_job(
     status per (set, instant); only ``ok`` rows carry coordinates."""
     parsed = orbits.tle_parse(_sets(spark, tables_dir)).where(F.col("status") == F.lit(orbits.OK)).drop("status")
     keep = ["norad_cat_id", "epoch"]
-    grid = orbits.expand_grid(orbits.spread(orbits.coefficients(parsed, keep)), start, step, steps)
+    coefficients = materialize(orbits.coefficients(parsed, keep))
+    grid = orbits.expand_grid(orbits.spread(coefficients), start, step, steps)
     return orbits.propagate(grid, keep + ["instant"]).select(
         "norad_cat_id", "epoch", "instant", "minutes_since_epoch", "status", "x_km", "y_km", "z_km"
     )
