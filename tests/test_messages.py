@@ -46,7 +46,7 @@ def _number(v):
     return False, None
 
 
-def reference_classify(value):
+def brute_force_classify(value):
     """Brute-force statement of the acceptance rules, one message at a time."""
     try:
         obj = json.loads(bytes(value).decode("utf-8"))
@@ -84,11 +84,11 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decode_and_rejects_match_reference_rules(spark, data_root, folder):
+def test_decode_and_rejects_match_brute_force_rules(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     con = duckdb.connect()
     raw = con.execute(f"SELECT topic_partition, msg_offset, value FROM '{tables_dir}/position_messages.parquet'").fetchall()
-    expected = {(tp, off): reference_classify(v) for tp, off, v in raw}
+    expected = {(tp, off): brute_force_classify(v) for tp, off, v in raw}
     decoded = message_jobs.message_decode_job(spark, tables_dir).collect()
     rejects = message_jobs.message_rejects_job(spark, tables_dir).collect()
     assert len(decoded) + len(rejects) == len(raw)

@@ -158,7 +158,7 @@ def test_subpoint_returns_the_stored_positions(spark, sf001):
     assert orbit_jobs.subpoint_job(spark, sf001).count() == worst.rows
 
 
-def _reference_parse(name, line1, line2):
+def _brute_force_parse(name, line1, line2):
     """Straightforward statement of the fixed-column layout, one set at a time."""
     l1, l2 = (line1 or "").rstrip(), (line2 or "").rstrip()
     clean = None if name is None else re.sub(r"^0 ", "", name.rstrip())
@@ -177,10 +177,10 @@ def _reference_parse(name, line1, line2):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_tle_parse_matches_reference_layout(spark, data_root, folder):
+def test_tle_parse_matches_brute_force_layout(spark, data_root, folder):
     tables_dir = f"{data_root}/{folder}"
     raw = duckdb.connect().execute(f"SELECT name, line1, line2 FROM '{tables_dir}/tle_sets.parquet'").fetchall()
-    expected = sorted(tuple(str(x) for x in _reference_parse(*r)) for r in raw)
+    expected = sorted(tuple(str(x) for x in _brute_force_parse(*r)) for r in raw)
     got = sorted((str(r.name), str(r.norad_cat_id), str(r.status)) for r in orbit_jobs.tle_parse_job(spark, tables_dir).collect())
     assert expected == got
 
