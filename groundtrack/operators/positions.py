@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtrack.functions import trail
@@ -203,3 +203,22 @@ def position_record(positions: DataFrame) -> DataFrame:
 
 def select_positions(df: DataFrame) -> DataFrame:
     return df.select(*POSITION_COLUMNS)
+
+
+def altitude_trend(positions: DataFrame) -> DataFrame:
+    """Daily mean altitude per object (name and id) and its change from the
+    object's previous day with data: a watch for objects losing height.
+
+    The per-day aggregate is partial, so a hot object is combined inside each
+    task; the window then runs over one row per object and day.
+    """
+    daily = (
+        positions.where(F.col("timestamp").isNotNull())
+        .groupBy("name", "norad_id", F.to_date("timestamp").alias("day"))
+        .agg(F.avg("altitude_km").alias("mean_altitude_km"), F.count(F.lit(1)).alias("positions"))
+    )
+    previous = F.lag("mean_altitude_km").over(Window.partitionBy("name", "norad_id").orderBy("day"))
+    return daily.select(
+        "name", "norad_id", "day", "mean_altitude_km", "positions",
+        (F.col("mean_altitude_km") - previous).alias("change_km"),
+    )

@@ -259,3 +259,21 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 
 def dashboard_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return refresh_dashboard(spark, tables_dir, out_dir or fresh_dir(spark, "dashboard"))
+
+
+ALTITUDE_TREND_SQL = """
+SELECT name, norad_id, day, mean_altitude_km, positions,
+       mean_altitude_km - lag(mean_altitude_km) OVER (PARTITION BY name, norad_id ORDER BY day) AS change_km
+FROM (
+  SELECT name, norad_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+         avg(altitude_km) AS mean_altitude_km, count(*) AS positions
+  FROM sat_positions
+  WHERE "timestamp" IS NOT NULL
+  GROUP BY name, norad_id, CAST(timezone('UTC', "timestamp") AS DATE)
+) daily
+"""
+
+
+def altitude_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean altitude per object and its day-over-day change."""
+    return pos.altitude_trend(_positions(spark, tables_dir))

@@ -26,6 +26,7 @@ CASES = [
     (d.position_record_job, d.POSITION_RECORD_SQL),
     (d.scan_positions_job, d.SCAN_POSITIONS_SQL),
     (d.latest_position_trails_job, d.LATEST_POSITION_TRAILS_SQL),
+    (d.altitude_trend_job, d.ALTITUDE_TREND_SQL),
 ]
 
 
