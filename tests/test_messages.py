@@ -128,11 +128,15 @@ def test_edge_messages(spark):
         "[1, 2, 3]",
         # A payload that repeats a key; the last value wins.
         "{" + good + ', "timestamp": "2026-06-16T00:00:00+00:00", "name": "Y"}',
+        '{"name": 123, "norad_id": 7, "latitude": 1, "longitude": 1, "altitude_km": 1, "timestamp": "2026-06-16T00:00:00+00:00"}',
+        '{"name": {"a": 1}, "norad_id": 7, "latitude": 1, "longitude": 1, "altitude_km": 1, "timestamp": "2026-06-16T00:00:00+00:00"}',
+        '{"name": "123", "norad_id": 7, "latitude": 1, "longitude": 1, "altitude_km": 1, "timestamp": "2026-06-16T00:00:00+00:00"}',
     ]
     got = {r.msg_offset: r for r in msg.classify(_messages(spark, payloads)).collect()}
     reasons = [got[i].reason for i in range(len(payloads))]
     assert reasons == [None, None, None, "missing_key", "bad_timestamp", "bad_timestamp", "bad_timestamp",
-                       "bad_value", "bad_value", "bad_value", "invalid_json", "invalid_json", "invalid_json", None]
+                       "bad_value", "bad_value", "bad_value", "invalid_json", "invalid_json", "invalid_json", None,
+                       "bad_value", "bad_value", None]
     assert got[0].timestamp == dt.datetime(2026, 6, 16, 0, 0) and got[0].norad_id == 7
     assert got[1].norad_id == 7 and got[1].latitude == 12.5 and got[1].altitude_km is None
     assert math.isnan(got[2].latitude) and got[2].name is None and got[2].timestamp == dt.datetime(2026, 6, 16, 0, 0, 0, 500000)
