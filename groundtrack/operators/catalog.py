@@ -139,25 +139,33 @@ def record_count(envelopes: DataFrame) -> DataFrame:
     return envelopes.agg(F.coalesce(F.sum(F.size("satellites")), F.lit(0)).cast("long").alias("record_count"))
 
 
-def staging_summary(envelopes: DataFrame) -> DataFrame:
+def staging_summary(envelopes: DataFrame, include_names: bool = True) -> DataFrame:
     """One row: the load time of the first envelope, the record count, counts
     by type (null types under ``"null"``), and names in envelope then array
     order, repeats and nulls kept.
 
     The names list is the only part that grows with the catalog; it is built
-    from per-envelope arrays sorted by envelope number.
+    from per-envelope arrays sorted by envelope number. Summaries of very
+    large catalogs can leave it out (``include_names=False``, an empty list).
     """
+    if include_names:
+        names = F.flatten(F.transform(
+            F.sort_array(F.collect_list(
+                F.struct("envelope_seq", F.transform("satellites", lambda s: s["object_name"]).alias("names"))
+            )),
+            lambda c: c["names"],
+        ))
+    else:
+        names = F.array().cast("array<string>")
     overall = envelopes.agg(
         F.min_by("fetched_at", "envelope_seq").alias("generated_at"),
         F.coalesce(F.sum(F.size("satellites")), F.lit(0)).cast("long").alias("total_objects"),
-        F.sort_array(
-            F.collect_list(F.struct("envelope_seq", F.transform("satellites", lambda s: s["object_name"]).alias("names")))
-        ).alias("_chunks"),
+        names.alias("object_names"),
     ).select(
         "generated_at",
         "total_objects",
         F.lit(None).cast("map<string,bigint>").alias("by_type"),
-        F.flatten(F.transform("_chunks", lambda c: c["names"])).alias("object_names"),
+        "object_names",
     )
     types = envelopes.select(F.explode("satellites.object_type").alias("object_type"))
     per_type = types.groupBy(F.coalesce("object_type", F.lit(NULL_TYPE_KEY)).alias("k")).agg(F.count(F.lit(1)).alias("v"))

@@ -124,7 +124,7 @@ def positions_subscribe_job(spark: SparkSession, tables_dir: str, work_dir: str
     use_utc(spark)
     work_dir = work_dir or fresh_dir(spark, "subscription")
     path = tables.table_path(tables_dir, tables.MESSAGES_TABLE)
-    fresh = topics.subscribe_from_latest(spark, path)
+    fresh = topics.subscribe_from_latest(spark, path, f"{work_dir}/start_offsets")
     (
         fresh.writeStream.format("parquet")
         .option("path", f"{work_dir}/delivered")

@@ -116,6 +116,8 @@ def test_summary_keeps_order_repeats_and_null_type(spark):
     assert got.object_names == ["C", "C", None, "Z", "B"]
     assert got.by_type == {"active": 2, "DEBRIS": 1, "null": 1, "debris": 1}
     assert cat.record_count(df).collect()[0].record_count == 5
+    without = cat.staging_summary(df, include_names=False).collect()[0]
+    assert without.object_names == [] and without.total_objects == 5 and without.by_type == got.by_type
 
 
 def test_gate_raises_on_missing_and_empty(spark):

@@ -121,7 +121,7 @@ def test_subscription_starts_at_latest_offset(spark, sf001):
     stored.where("msg_offset % 2 = 0").write.parquet(f"{folder}/topic")
     from groundtrack.sources import topics
 
-    stream = topics.subscribe_from_latest(spark, f"{folder}/topic")
+    stream = topics.subscribe_from_latest(spark, f"{folder}/topic", f"{folder}/start")
     received = []
     query = stream.writeStream.foreachBatch(lambda df, _id: received.extend(df.collect())).trigger(
         processingTime="1 second"
@@ -138,6 +138,16 @@ def test_subscription_starts_at_latest_offset(spark, sf001):
     finally:
         query.stop()
     assert [(r.topic_partition, r.msg_offset) for r in received] == [(0, latest + 1000)]
+    # A message that lands while the subscriber is stopped is delivered after the restart.
+    spark.createDataFrame(
+        [(1, latest + 2000, dt.datetime(2026, 6, 17, tzinfo=UTC), b"{}")], "topic_partition int, msg_offset bigint, published_at timestamp, value binary"
+    ).write.mode("append").parquet(f"{folder}/topic")
+    again = topics.subscribe_from_latest(spark, f"{folder}/topic", f"{folder}/start")
+    restarted = again.writeStream.foreachBatch(lambda df, _id: received.extend(df.collect())).trigger(
+        availableNow=True
+    ).option("checkpointLocation", f"{folder}/cp").start()
+    restarted.awaitTermination()
+    assert [(r.topic_partition, r.msg_offset) for r in received] == [(0, latest + 1000), (1, latest + 2000)]
 
 
 def test_subscribe_job_over_a_quiet_topic_delivers_nothing(spark, sf001):
