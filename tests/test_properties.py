@@ -85,3 +85,17 @@ def test_batch_jobs_run_without_python(spark, sf001):
 def test_sgp4_plan_stays_small(spark, sf001):
     plan = orbit_jobs.ephemeris_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert len(plan) < 400_000
+
+
+def _scan_lines(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.split("\n") if "FileScan parquet" in line or "BatchScan" in line]
+
+
+def test_filters_reach_the_scan_and_columns_are_pruned(spark, sf001):
+    retained = _scan_lines(dashboard.retention_filter_job(spark, sf001))
+    assert retained and all("PushedFilters: [IsNotNull(timestamp), GreaterThan(timestamp," in line for line in retained)
+    scanned = _scan_lines(dashboard.scan_positions_job(spark, sf001))
+    assert scanned and all("ReadSchema: struct<name:string,latitude:double,timestamp:timestamp>" in line for line in scanned)
+    kpis = _scan_lines(dashboard.dashboard_kpis_job(spark, sf001))
+    assert kpis and all("ReadSchema: struct<name:string,altitude_km:double,timestamp:timestamp>" in line for line in kpis)
