@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Upper bound on rows of a per-object side table that may be broadcast.
-# Per-object tables hold one row per tracked name, a few tens of bytes each.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Per-object tables hold one row per tracked name, a few tens of bytes each,
+# so the bound keeps a broadcast near 50 MB.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def use_utc(spark: SparkSession) -> None:

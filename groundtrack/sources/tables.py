@@ -84,8 +84,11 @@ def with_event_date(positions: DataFrame) -> DataFrame:
 
 def append_positions(positions: DataFrame, path: str) -> None:
     """Append positions to the table partitioned by UTC event day; nothing
-    is merged, so re-appending the same rows duplicates them."""
-    with_event_date(positions).write.mode("append").partitionBy("event_date").parquet(path)
+    is merged, so re-appending the same rows duplicates them. Rows are sorted
+    by time inside each task (no shuffle), so Parquet row-group statistics
+    let time filters skip data."""
+    rows = with_event_date(positions).sortWithinPartitions("event_date", "timestamp")
+    rows.write.mode("append").partitionBy("event_date").parquet(path)
 
 
 def read_position_table(spark: SparkSession, path: str) -> DataFrame:
