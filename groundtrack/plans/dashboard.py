@@ -145,7 +145,9 @@ def latitude_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DISPLAY_TRAIL_SQL = """
 SELECT name, "timestamp", CAST(k AS INTEGER) AS k,
-       ((longitude + 1.5 * degrees(t)) % 360 + 360) % 360 - 180 AS trail_lon,
+       CASE WHEN (longitude + 1.5 * degrees(t)) % 360 < 0
+            THEN ((longitude + 1.5 * degrees(t)) % 360 + 360) % 360
+            ELSE (longitude + 1.5 * degrees(t)) % 360 END - 180 AS trail_lon,
        (abs(latitude) + 10) * sin(t + radians(latitude)) AS trail_lat
 FROM (
   SELECT p.*, g.k, -pi() + g.k * (2 * pi() / 59) AS t
@@ -160,7 +162,9 @@ def display_trail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LATEST_POSITION_TRAILS_SQL = f"""
 SELECT name, "timestamp", altitude_km, CAST(k AS INTEGER) AS k,
-       ((longitude + 1.5 * degrees(t)) % 360 + 360) % 360 - 180 AS trail_lon,
+       CASE WHEN (longitude + 1.5 * degrees(t)) % 360 < 0
+            THEN ((longitude + 1.5 * degrees(t)) % 360 + 360) % 360
+            ELSE (longitude + 1.5 * degrees(t)) % 360 END - 180 AS trail_lon,
        (abs(latitude) + 10) * sin(t + radians(latitude)) AS trail_lat
 FROM (
   SELECT l.*, g.k, -pi() + g.k * (2 * pi() / 59) AS t
