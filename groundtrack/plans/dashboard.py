@@ -9,6 +9,7 @@ suite checks the jobs against them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -241,8 +242,11 @@ DASHBOARD_PANELS = (
 def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Recompute every dashboard panel over the current tables and store each
     under ``out_dir/<panel>``; returns the row count of each stored panel.
-    Each panel reads only the columns it needs; none is collected to the
-    driver."""
+
+    The panels are independent jobs, so they are submitted together and the
+    scheduler runs them side by side. Each panel reads only the columns it
+    needs; none is collected to the driver.
+    """
     positions = _positions(spark, tables_dir)
     panels = {
         "kpis": pos.dashboard_kpis(positions),
@@ -252,11 +256,16 @@ def refresh_dashboard(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
         "object_report": pos.rank_object_report(pos.object_report(positions)),
         "type_distribution": cat.type_distribution(tables.read_catalog(spark, tables_dir)),
     }
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in DASHBOARD_PANELS}
+    with ThreadPoolExecutor(max_workers=len(DASHBOARD_PANELS)) as pool:
+        writes = [pool.submit(panels[n].write.mode("errorifexists").parquet, paths[n]) for n in DASHBOARD_PANELS]
+        for done in writes:
+            done.result()
     counts = None
     for name in DASHBOARD_PANELS:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        panels[name].write.mode("errorifexists").parquet(path)
-        stored = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("panel"), "rows")
+        stored = spark.read.parquet(paths[name]).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("panel"), "rows"
+        )
         counts = stored if counts is None else counts.unionByName(stored)
     return counts
 
