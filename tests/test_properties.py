@@ -99,3 +99,41 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark, sf001):
     assert scanned and all("ReadSchema: struct<name:string,latitude:double,timestamp:timestamp>" in line for line in scanned)
     kpis = _scan_lines(dashboard.dashboard_kpis_job(spark, sf001))
     assert kpis and all("ReadSchema: struct<name:string,altitude_km:double,timestamp:timestamp>" in line for line in kpis)
+
+
+load_specs = st.lists(
+    st.tuples(st.integers(0, 2), st.integers(0, 23), st.lists(st.integers(1, 6), min_size=1, max_size=5)),
+    min_size=1,
+    max_size=5,
+    unique_by=lambda spec: (spec[0], spec[1]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(specs=load_specs)
+def test_replaying_loads_keeps_each_days_latest_load_and_is_idempotent(spark, specs):
+    import tempfile
+
+    from groundtrack.plans import catalog_jobs
+    from groundtrack.sources import tables
+
+    rows = []
+    for day, hour, ids in specs:
+        fetched = dt.datetime(2026, 6, 15 + day, hour, tzinfo=UTC)
+        rows += [Row(i, f"OBJ-{i}", None, 15.0, 0.001, 51.6, 1.0, 2.0, 3.0, 1e-4, "debris", fetched) for i in ids]
+    loads = spark.createDataFrame(rows, schemas.CATALOG)
+    path = tempfile.mkdtemp(prefix="replay-") + "/catalog"
+    first = sorted((r.fetch_date, r.norad_cat_id, r.fetched_at) for r in catalog_jobs.apply_loads(loads, path).collect())
+    again = sorted((r.fetch_date, r.norad_cat_id, r.fetched_at) for r in catalog_jobs.apply_loads(loads, path).collect())
+    assert first == again
+    latest = {}
+    for day, hour, ids in specs:
+        if day not in latest or hour > latest[day][0]:
+            latest[day] = (hour, ids)
+    expected = sorted(
+        (dt.date(2026, 6, 15 + day), i, dt.datetime(2026, 6, 15 + day, hour))
+        for day, (hour, ids) in latest.items()
+        for i in ids
+    )
+    assert first == expected
+    assert tables.read_catalog_table(spark, path).count() == len(expected)
