@@ -41,12 +41,12 @@ def write_staging(envelopes: DataFrame, path: str) -> None:
     replace_json(envelopes.orderBy("envelope_seq"), path)
 
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """Staging envelopes, one row per JSON line. Raises FileNotFoundError for
-    a missing document."""
+def read_staging(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Staging envelopes, one row per JSON line (or per document with
+    ``multi_line``). Raises FileNotFoundError for a missing document."""
     if not path_exists(spark, path):
         raise FileNotFoundError(f"staging document {path} is missing")
-    return spark.read.schema(schemas.STAGING_ENVELOPE).json(path)
+    return spark.read.schema(schemas.STAGING_ENVELOPE).option("multiLine", multi_line).json(path)
 
 
 def write_summary(summary: DataFrame, path: str) -> None:
@@ -54,12 +54,15 @@ def write_summary(summary: DataFrame, path: str) -> None:
     replace_json(summary, path, single_file=True)
 
 
-def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.SUMMARY).json(path)
+def read_summary(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The summary document; ``multi_line`` reads an indented document."""
+    return spark.read.schema(schemas.SUMMARY).option("multiLine", multi_line).json(path)
 
 
-def read_position_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.POSITION_LOG).json(path)
+def read_position_log(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Log entries, one per JSON line; with ``multi_line`` a file holding one
+    JSON array yields one row per array element."""
+    return spark.read.schema(schemas.POSITION_LOG).option("multiLine", multi_line).json(path)
 
 
 def write_position_log(entries: DataFrame, path: str) -> None:

@@ -192,3 +192,23 @@ def test_catalog_changes_between_loads(spark):
     loads = _load(spark, first, [1, 2, 3, 3]).unionByName(_load(spark, second, [2, 3, 4, 5]))
     got = {r.fetched_at.day: (r.added, r.removed, r.kept) for r in cat.catalog_changes(loads).collect()}
     assert got == {15: (3, 0, 0), 16: (2, 1, 2)}
+
+
+def test_documents_written_as_one_indented_file_or_array_are_read(spark):
+    import json
+
+    folder = tempfile.mkdtemp(prefix="docs-")
+    summary = {"generated_at": "2026-06-17T06:00:04.511023+00:00", "total_objects": 2,
+               "by_type": {"debris": 2}, "object_names": ["B", "A"]}
+    with open(f"{folder}/summary.json", "w") as f:
+        json.dump(summary, f, indent=2)
+    got = documents.read_summary(spark, f"{folder}/summary.json", multi_line=True).collect()
+    assert len(got) == 1 and got[0].object_names == ["B", "A"] and got[0].by_type == {"debris": 2}
+    log = [{"name": "X", "norad_id": 1, "latitude": 0.0, "longitude": 0.0, "altitude_km": 400.0,
+            "timestamp": "2026-06-16T05:00:00+00:00", "extra": 1},
+           {"name": "Y", "norad_id": 2, "latitude": 1.0, "longitude": 1.0, "altitude_km": None,
+            "timestamp": "2026-06-16T06:00:00+02:00"}]
+    with open(f"{folder}/log.json", "w") as f:
+        json.dump(log, f)
+    entries = documents.read_position_log(spark, f"{folder}/log.json", multi_line=True).collect()
+    assert [e.name for e in entries] == ["X", "Y"] and entries[1].altitude_km is None
