@@ -137,3 +137,51 @@ def test_replaying_loads_keeps_each_days_latest_load_and_is_idempotent(spark, sp
     )
     assert first == expected
     assert tables.read_catalog_table(spark, path).count() == len(expected)
+
+
+def _checksum(line):
+    return sum(int(ch) if ch.isdigit() else (1 if ch == "-" else 0) for ch in line[:68]) % 10
+
+
+def _tle(catalog_number, year, day, bstar_mantissa, bstar_exp, incl, raan, ecc_digits, argp, anomaly, motion):
+    """Element values formatted into the fixed 69-column layout (made up for the test)."""
+    sign = "-" if bstar_mantissa < 0 else " "
+    exp_sign = "-" if bstar_exp < 0 else "+"
+    bstar = f"{sign}{abs(bstar_mantissa):05d}{exp_sign}{abs(bstar_exp)}"
+    line1 = f"1 {catalog_number:05d}U 26001A   {year:02d}{day:012.8f}  .00001000  00000-0 {bstar} 0  999"
+    line2 = (f"2 {catalog_number:05d} {incl:8.4f} {raan:8.4f} {ecc_digits:07d} {argp:8.4f} {anomaly:8.4f} "
+             f"{motion:11.8f}12345")
+    line1 = line1[:68] + str(_checksum(line1))
+    line2 = line2[:68] + str(_checksum(line2))
+    return line1, line2
+
+
+tle_values = st.tuples(
+    st.integers(1, 99999), st.integers(0, 99), st.floats(1.0, 365.99999999),
+    st.integers(-99999, 99999), st.integers(-9, 9),
+    st.floats(0, 179.9999), st.floats(0, 359.9999), st.integers(0, 9999999),
+    st.floats(0, 359.9999), st.floats(0, 359.9999), st.floats(0.1, 17.0),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(tle_values, min_size=1, max_size=8))
+def test_formatted_element_sets_parse_back(spark, values):
+    from groundtrack.operators import orbits
+
+    rows = [Row(f"SAT {i}", *_tle(*v)) for i, v in enumerate(values)]
+    parsed = {r.name: r for r in orbits.tle_parse(spark.createDataFrame(rows, schemas.TLE)).collect()}
+    for i, v in enumerate(values):
+        number, year, day, mant, exp, incl, raan, ecc, argp, anomaly, motion = v
+        r = parsed[f"SAT {i}"]
+        assert r.status == "ok" and r.checksum_ok and r.norad_cat_id == number
+        assert r.inclination == float(f"{incl:8.4f}") and r.ra_of_asc_node == float(f"{raan:8.4f}")
+        assert r.arg_of_pericenter == float(f"{argp:8.4f}") and r.mean_anomaly == float(f"{anomaly:8.4f}")
+        assert r.mean_motion == float(f"{motion:11.8f}") and r.eccentricity == float(f"0.{ecc:07d}")
+        assert math.isclose(r.bstar, mant / 1e5 * 10.0**exp, rel_tol=1e-12, abs_tol=0.0)
+        full_year = 2000 + year if year < 57 else 1900 + year
+        day_text = f"{day:012.8f}"
+        expected = dt.datetime(full_year, 1, 1) + dt.timedelta(days=int(day_text.split(".")[0]) - 1) + dt.timedelta(
+            microseconds=round(float("0." + day_text.split(".")[1]) * 86_400_000_000)
+        )
+        assert r.epoch == expected
