@@ -24,7 +24,12 @@ def swap_in(spark: SparkSession, new_path: str, path: str) -> str | None:
     if path_exists(spark, path):
         previous = f"{path}.replaced-{uuid.uuid4().hex}"
         rename_path(spark, path, previous)
-    rename_path(spark, new_path, path)
+    try:
+        rename_path(spark, new_path, path)
+    except Exception:
+        if previous is not None:
+            rename_path(spark, previous, path)
+        raise
     return previous
 
 
