@@ -212,3 +212,11 @@ def test_documents_written_as_one_indented_file_or_array_are_read(spark):
         json.dump(log, f)
     entries = documents.read_position_log(spark, f"{folder}/log.json", multi_line=True).collect()
     assert [e.name for e in entries] == ["X", "Y"] and entries[1].altitude_km is None
+
+
+def test_writing_the_summary_twice_leaves_one_document(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="summary-")
+    first = cj.summary_write_job(spark, sf001, summary_path=f"{folder}/summary").collect()
+    second = cj.summary_write_job(spark, sf001, summary_path=f"{folder}/summary").collect()
+    assert len(first) == len(second) == 1 and first == second
+    assert documents.read_summary(spark, f"{folder}/summary").count() == 1
