@@ -98,3 +98,17 @@ def ephemeris_messages_job(spark: SparkSession, tables_dir: str, out_dir: str |
     out_dir = out_dir or fresh_dir(spark, "ephemeris-messages")
     topics.write_messages(message_encode(ephemeris_job(spark, tables_dir)), out_dir)
     return topics.read_message_text(spark, out_dir)
+
+
+def equator_crossings_job(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = settings.EPHEMERIS_START,
+    step: dt.timedelta = settings.EPHEMERIS_STEP,
+    steps: int = settings.EPHEMERIS_STEPS,
+) -> DataFrame:
+    """Ascending equator crossings of every usable element set over the
+    ground-track grid: when and at which longitude each set's track crosses
+    the equator northward."""
+    tracks = orbits.ground_tracks(orbits.tle_elements(_sets(spark, tables_dir)), start, step, steps, with_epoch=True)
+    return orbits.equator_crossings(tracks)

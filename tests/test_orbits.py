@@ -207,3 +207,27 @@ def test_catalog_ephemeris_uses_newest_load(spark, sf001):
     assert got.select("timestamp").distinct().count() == 3
     rows = got.collect()
     assert all(not math.isnan(r.latitude) for r in rows)
+
+
+def test_equator_crossings_match_brute_force(spark, sf001):
+    start, step = dt.datetime(2026, 6, 16, tzinfo=UTC), dt.timedelta(minutes=2)
+    elements = orbits.tle_elements(orbit_jobs._sets(spark, sf001))
+    tracks = orbits.ground_tracks(elements, start, step, 120, with_epoch=True)
+    got = orbits.equator_crossings(tracks).collect()
+    series = {}
+    for r in tracks.dropDuplicates().collect():
+        series.setdefault((r.name, r.norad_id, r.epoch), []).append(r)
+    expected = []
+    for key, rows in series.items():
+        rows.sort(key=lambda r: r.timestamp)
+        for a, b in zip(rows, rows[1:]):
+            if a.latitude < 0 <= b.latitude:
+                f = -a.latitude / (b.latitude - a.latitude)
+                d = (b.longitude - a.longitude + 180.0) % 360.0 - 180.0
+                lon = (a.longitude + f * d + 180.0) % 360.0 - 180.0
+                expected.append((key, lon))
+    assert len(got) == len(expected) > 0
+    got_lons = sorted((((r.name, r.norad_id, r.epoch), r.crossing_longitude) for r in got), key=lambda kv: (repr(kv[0]), kv[1]))
+    for (k1, l1), (k2, l2) in zip(got_lons, sorted(expected, key=lambda kv: (repr(kv[0]), kv[1]))):
+        assert k1 == k2 and abs(l1 - l2) < 1e-9
+    assert all(start <= r.crossing_time.replace(tzinfo=UTC) <= start + 120 * step for r in got)
