@@ -71,18 +71,21 @@ def divide_skip(query: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     return found
 
 
-def _sets(documents: DataFrame, size: int) -> DataFrame:
+def _sets(documents: DataFrame, size: int, grams: bool) -> DataFrame:
+    """The other columns of each row with its set's size and hash, and on request the set itself."""
+    schema = ", ".join(f"{c} long" for c in [x for x in documents.columns if x != "text"] + ["n", "node"]) + ", grams binary" * grams
+
     def run(frames):
         known: dict[bytes, int] = {}
         for frame in frames:
             for at in range(0, len(frame), 1000):
                 part = frame.iloc[at: at + 1000]
                 sets = [shingle_set(blank_words(x), size, known) for x in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "n": [len(x) for x in sets],
-                                    "node": [xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in sets],
-                                    "grams": [x.tobytes() for x in sets]})
+                found = part.drop(columns="text").assign(
+                    n=[len(x) for x in sets], node=[xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in sets])
+                yield found.assign(grams=[x.tobytes() for x in sets]) if grams else found
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, n long, node long, grams binary")
+    return documents.mapInPandas(run, schema)
 
 
 def _frequencies(nodes: DataFrame) -> np.ndarray:
@@ -168,11 +171,13 @@ def link_near_copies(documents: DataFrame, size: int = 3, percent: int = 90) ->
 
     Null, empty and blank texts hold no n-gram and link with nothing.
     """
-    rows = stored(_sets(documents, size), "shingle-sets")
+    texts = documents.select("doc_id", "text")
+    rows = stored(_sets(texts, size, grams=False), "shingle-hashes")
     copies = rows.where("n > 0").groupBy("node").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id")).alias("first"))
-    nodes = rows.where("n > 0").join(copies, "node").where(F.col("doc_id").eqNullSafe(F.col("first.doc_id"))).select(
-        "node", "n", "copies", "grams")
-    nodes = stored(nodes.dropDuplicates(["node"]), "shingle-nodes")
+    # Sets are kept for one document of each node only.
+    first = copies.select(F.col("first.doc_id").alias("first"), F.col("node").alias("expected"), "copies")
+    chosen = texts.join(first, F.col("doc_id").eqNullSafe(F.col("first"))).select("text", "expected", "copies")
+    nodes = stored(_sets(chosen, size, grams=True).where("node = expected").drop("expected"), "shingle-nodes")
 
     rarest = _rarest(nodes, percent)
     lists = rarest.groupBy("gram").agg(F.count("*").alias("members"), F.max(F.struct("copies", -F.col("n"), "node")).alias("hub"))
