@@ -8,7 +8,7 @@ verified by alignment within the band.
 
 from __future__ import annotations
 
-from itertools import chain
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -78,6 +78,11 @@ class PassageIndex:
         item = np.repeat(np.arange(len(grams)), [len(x) for x in grams])
         place = np.concatenate([np.arange(len(x)) for x in grams] or [np.zeros(0, np.int64)])
         every = np.concatenate(grams or [np.zeros(0, np.uint64)])
+        lengths = np.array([len(x[1]) for x in self.items], np.int64)
+        budgets = np.array([edit_budget(x) for x in lengths], np.int64)
+        self.step, self.needed = budgets + 1, lengths - Q + 1 - Q * budgets
+        # Keeps diagonals and the cells before them above zero.
+        self.offset = int(lengths.max(initial=0)) * 2 + 2
         order = np.argsort(every, kind="stable")
         self.grams, self.item, self.place = every[order], item[order], place[order]
         self.present = np.zeros(1 << _FILTER_BITS, bool)
@@ -94,19 +99,24 @@ class PassageIndex:
             return []
         entry = np.repeat(low - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts) + np.arange(counts.sum())
         item, diagonal = self.item[entry], np.repeat(at, counts) - self.place[entry]
-        found = []
-        for number in np.unique(item):
-            item_id, passage = self.items[number]
-            budget = edit_budget(len(passage))
-            needed = len(passage) - Q + 1 - Q * budget
-            step = budget + 1
-            cells = diagonal[item == number] // step
-            # Every run of budget + 1 diagonals lies inside two neighbouring cells.
-            bands, hits = np.unique(np.concatenate([cells, cells - 1]), return_counts=True)
-            places = [align(passage, data, int(band) * step - budget, 2 * step + 2 * budget) for band in bands[hits >= needed]]
-            if places and min(places)[0] <= budget:
-                found.append((item_id, *min(places)))
-        return found
+        # Every run of budget + 1 diagonals lies inside two neighbouring cells of one item.
+        cells = (diagonal + self.offset) // self.step[item]
+        # A passage's q-gram counts once per band, however often the text repeats it.
+        marks = np.unique(np.concatenate([entry << 32 | cells, entry << 32 | (cells - 1)]))
+        bands, hits = np.unique(self.item[marks >> 32] << 40 | (marks & 0xFFFFFFFF), return_counts=True)
+        best: dict[int, tuple[int, int, int]] = {}
+        for band in bands[hits >= self.needed[bands >> 40]].tolist():
+            number, cell = band >> 40, band & ((1 << 40) - 1)
+            passage, step = self.items[number][1], int(self.step[number])
+            if best.get(number, (1,))[0] == 0:
+                continue
+            if (at := data.find(passage)) >= 0:
+                best[number] = (0, at, at + len(passage))
+                continue
+            place = align(passage, data, cell * step - self.offset - step, 4 * step)
+            if place[0] < step:
+                best[number] = min(best.get(number, place), place)
+        return [(self.items[number][0], *place) for number, place in sorted(best.items())]
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -133,10 +143,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return documents.select("doc_id", "text").mapInPandas(lambda frames: over_columns(frames, run), schema)
 
-    found = [search(number) for number in range(passes)]
-    for more in chain(found[1:]):
-        found[0] = found[0].unionByName(more)
-    return found[0]
+    return reduce(DataFrame.unionByName, [search(number) for number in range(passes)])
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
