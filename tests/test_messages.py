@@ -177,3 +177,20 @@ def test_encode_matches_every_row(spark, sf001):
     from groundtrack.sources import tables
 
     assert encoded.count() == tables.read_positions(spark, sf001).count()
+
+
+def test_text_that_only_resembles_a_message_is_rejected(spark):
+    # Payloads made up for the test.
+    good = '{"name": "A", "norad_id": 1, "latitude": 1.5, "longitude": 2, "altitude_km": 3, "timestamp": "2026-06-12T13:09:00"}'
+    cases = {
+        good: None,
+        good + "xyz": "invalid_json",
+        good + "," + good: "invalid_json",
+        good.replace('"name"', "'name'"): "invalid_json",
+        good.replace("1.5", '"1.5d"'): "bad_value",
+        good.replace(":00\"", ":00\\n\""): "bad_timestamp",
+    }
+    rows = spark.createDataFrame([(0, i, bytearray(x.encode())) for i, x in enumerate(cases)],
+                                 "topic_partition int, msg_offset long, value binary")
+    found = {r["msg_offset"]: r["reason"] for r in msg.classify(rows).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
