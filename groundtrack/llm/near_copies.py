@@ -180,10 +180,12 @@ def link_near_copies(documents: DataFrame, size: int = 3, percent: int = 90) ->
     nodes = stored(_sets(chosen, size, grams=True).where("node = expected").drop("expected"), "shingle-nodes")
 
     rarest = _rarest(nodes, percent)
-    lists = rarest.groupBy("gram").agg(F.count("*").alias("members"), F.max(F.struct("copies", -F.col("n"), "node")).alias("hub"))
-    meeting = stored(rarest.join(lists.where("members > 1").select("gram", "hub.node", "hub.copies").toDF("gram", "hub", "most"), "gram"),
+    lists = rarest.groupBy("gram").agg(F.count("*").alias("members"), F.max(F.struct("copies", (-F.col("n")).alias("less"), "node")).alias("hub"))
+    meeting = stored(rarest.join(lists.where("members > 1").select("gram", "hub.node", -F.col("hub.less")).toDF("gram", "hub", "hub_n"), "gram"),
                      "shared-grams")
-    stars = meeting.where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    # Sets whose sizes differ more than the threshold allows cannot link.
+    alike = (F.col("n") * 100 >= F.col("hub_n") * percent) & (F.col("hub_n") * 100 >= F.col("n") * percent)
+    stars = meeting.where("hub <> node").where(alike).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_linked(stars, nodes, percent), "star-links")
 
     groups = connected(links)
