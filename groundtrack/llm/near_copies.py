@@ -1,12 +1,14 @@
 """N-gram Jaccard join by T-occurrence search.
 
 Two documents link when their sets of word n-grams overlap enough. Equal sets
-collapse to one node first. A set that can link shares one of its rarest
-n-grams with its partner, so nodes meet on those only: first each with the
-most copied node of the list (which joins most groups of copies at once), then
-with the nodes of other groups still on the same list. Candidates of a node
-are checked together by DivideSkip: short inverted lists are merged by heap,
-long ones are probed by bisection, and the required overlap decides.
+collapse to one node first. Sets that link share several of their rarest
+n-grams, so nodes meet on those only. In the first turns each node meets one
+hub, the node chosen on most of its lists, which joins most groups at once at
+the cost of one comparison a node. A last turn compares all pairs that share
+enough rare n-grams and are still in different groups, so no link is lost.
+Candidates of a node are checked together by DivideSkip: short inverted lists
+are merged by heap, long ones are probed by bisection, and the required
+overlap decides.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from groundtrack.llm.common import blank_words, hash_words, read_table, stored
 #: Counters of the n-gram frequency sketch: its size does not depend on the corpus.
 SKETCH_BITS = 18
 BATCH = 256
+#: Turns in which nodes meet hubs before the last turn compares what is left.
+HUB_TURNS = 3
 
 
 def shingle_set(words: list[bytes], size: int, known: dict[bytes, int]) -> np.ndarray:
@@ -46,6 +50,11 @@ def required_overlap(n: int, m: int, percent: int) -> int:
     return -(-percent * (n + m) // (100 + percent))
 
 
+def least_shared(n: int, percent: int) -> int:
+    """How many of their rarest n-grams a set of ``n`` and any linked partner share at least."""
+    return min(-(-percent * n // 100), 1 + n // 20)
+
+
 def divide_skip(query: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
     """Numbers of the sets that overlap enough with ``query``."""
     lists: dict[int, list[int]] = {}
@@ -108,7 +117,11 @@ def _frequencies(nodes: DataFrame) -> np.ndarray:
 
 
 def _rarest(nodes: DataFrame, percent: int) -> DataFrame:
-    """(gram, node, n, copies): the n-grams of which any linked set must share one."""
+    """(gram, node): the n-grams of which linked sets share at least the smaller ``least_shared``.
+
+    In one common order, the k-th n-gram that two linked sets share has all the
+    others they share behind it, which bounds its place in both.
+    """
     shared = nodes.sparkSession.sparkContext.broadcast(_frequencies(nodes))
 
     def run(frames):
@@ -117,18 +130,48 @@ def _rarest(nodes: DataFrame, percent: int) -> DataFrame:
             chosen = []
             for grams in frame["grams"]:
                 grams = np.frombuffer(grams, np.int64)
-                keep = len(grams) + (-percent * len(grams) // 100) + 1
+                keep = len(grams) + (-percent * len(grams) // 100) + least_shared(len(grams), percent)
                 chosen.append(grams[np.lexsort((grams, shared.value[grams & mask]))[:keep]])
-            sizes = [len(x) for x in chosen]
             yield pd.DataFrame({"gram": np.concatenate(chosen or [np.zeros(0, np.int64)]),
-                                **{c: np.repeat(frame[c].to_numpy(), sizes) for c in ("node", "n", "copies")}})
+                                "node": np.repeat(frame["node"].to_numpy(), [len(x) for x in chosen])})
+
+    return nodes.select("node", "grams").mapInPandas(run, "gram long, node long")
+
+
+def _enough(pairs: DataFrame, percent: int) -> DataFrame:
+    """(a, b, shared) of the pairs that share enough rare n-grams, given one row per pair and n-gram.
+
+    Sets whose sizes differ more than the threshold allows cannot link.
+    """
+    def least(n):
+        return F.least(F.ceil(F.col(n) * percent / 100), 1 + F.floor(F.col(n) / 20))
+
+    alike = (F.col("a_n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("a_n") * percent)
+    return pairs.where(alike).groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("shared")).where(
+        F.col("shared") >= F.least(least("a_n"), least("b_n"))).select("a", "b", "shared")
+
+
+def _hub_pairs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """(a, b): each node b with the hub a of another group that stands on most of its lists."""
+    # The most copied node is most often the text that the others vary; later turns try others.
+    order = [F.col("copies"), -F.col("n")] if turn == 0 else [F.xxhash64("node", F.lit(turn))]
+    hubs = placed.groupBy("gram").agg(F.max(F.struct(*[x.alias(f"o{i}") for i, x in enumerate(order)], "node", "n", "root")).alias("hub"))
+    met = placed.join(hubs, "gram").where("hub.root <> root").select(
+        F.col("hub.node").alias("a"), F.col("hub.n").alias("a_n"), F.col("node").alias("b"), F.col("n").alias("b_n"))
+    return _enough(met, percent).groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
+
 
-    return nodes.select("node", "n", "copies", "grams").mapInPandas(run, "gram long, node long, n long, copies long")
+def _left_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all nodes of different groups that can link."""
+    a = placed.select("gram", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
+    b = placed.select("gram", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root"))
+    return _enough(a.join(b, "gram").where("a_root < b_root"), percent).select("a", "b")
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets overlap enough."""
-    dealt = pairs.withColumn("batch", F.pmod(F.xxhash64("b"), F.lit(64)))
+    # Written first, so that Spark knows the pairs' size and need not move all sets to meet a few.
+    dealt = stored(pairs.withColumn("batch", F.pmod(F.xxhash64("b"), F.lit(64))), "pairs")
     sets = nodes.select("node", "grams")
     candidates = dealt.join(sets.withColumnRenamed("node", "b"), "b").select(
         "a", "batch", "b", F.lit(False).alias("own"), "grams")
@@ -175,26 +218,22 @@ def link_near_copies(documents: DataFrame, size: int = 3, percent: int = 90) ->
     rows = stored(_sets(texts, size, grams=False), "shingle-hashes")
     copies = rows.where("n > 0").groupBy("node").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id")).alias("first"))
     # Sets are kept for one document of each node only.
-    first = copies.select(F.col("first.doc_id").alias("first"), F.col("node").alias("expected"), "copies")
+    first = stored(copies.select(F.col("first.doc_id").alias("first"), F.col("node").alias("expected"), "copies"), "first-copies")
     chosen = texts.join(first, F.col("doc_id").eqNullSafe(F.col("first"))).select("text", "expected", "copies")
     nodes = stored(_sets(chosen, size, grams=True).where("node = expected").drop("expected"), "shingle-nodes")
 
-    rarest = _rarest(nodes, percent)
-    lists = rarest.groupBy("gram").agg(F.count("*").alias("members"), F.max(F.struct("copies", (-F.col("n")).alias("less"), "node")).alias("hub"))
-    meeting = stored(rarest.join(lists.where("members > 1").select("gram", "hub.node", -F.col("hub.less")).toDF("gram", "hub", "hub_n"), "gram"),
-                     "shared-grams")
-    # Sets whose sizes differ more than the threshold allows cannot link.
-    alike = (F.col("n") * 100 >= F.col("hub_n") * percent) & (F.col("hub_n") * 100 >= F.col("n") * percent)
-    stars = meeting.where("hub <> node").where(alike).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_linked(stars, nodes, percent), "star-links")
-
-    groups = connected(links)
-    placed = meeting.join(groups, "node", "left").select("gram", "node", "n", F.coalesce("root", "node").alias("root"))
-    a, b = placed.alias("a"), placed.alias("b")
-    across = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.root") < F.col("b.root"))
-                    & (F.col("a.n") * 100 >= F.col("b.n") * percent) & (F.col("b.n") * 100 >= F.col("a.n") * percent)).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    groups = connected(links.union(_linked(across, nodes, percent)))
+    rarest = stored(_rarest(nodes, percent), "rare-grams")
+    lists = rarest.groupBy("gram").count().where("count > 1").select("gram")
+    meeting = stored(rarest.join(lists, "gram").join(nodes.select("node", "n", "copies"), "node"), "shared-grams")
+
+    links = groups = None
+    for turn in range(HUB_TURNS + 1):
+        placed = meeting.withColumn("root", F.col("node")) if groups is None else (
+            meeting.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        pairs = _hub_pairs(placed, turn, percent) if turn < HUB_TURNS else _left_pairs(placed, percent)
+        found = stored(_linked(pairs, nodes, percent), "found-links")
+        links = found if links is None else links.union(found)
+        groups = connected(links)
 
     labelled = rows.select("doc_id", "n", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = labelled.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
