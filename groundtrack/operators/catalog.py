@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from groundtrack import schemas
 from groundtrack.functions.timefmt import iso_utc_short
 from groundtrack.operators.ordering import with_global_rank
-from groundtrack.session import broadcast_if_small
+from groundtrack.session import stored
 
 # Records per staging envelope: envelopes stay small whatever the catalog size.
 ENVELOPE_RECORDS = 1000
@@ -55,7 +55,7 @@ def final_day_snapshots(loads: DataFrame) -> DataFrame:
     """
     dated = with_fetch_date(loads)
     latest = dated.groupBy("fetch_date").agg(F.max("fetched_at").alias("fetched_at"))
-    latest = broadcast_if_small(latest)
+    latest = stored(latest, "latest-loads")
     return dated.join(latest, ["fetch_date", "fetched_at"], "left_semi").select(
         *schemas.CATALOG_COLUMNS, "fetch_date"
     )
@@ -191,23 +191,20 @@ def catalog_changes(catalog: DataFrame) -> DataFrame:
     the number of catalog numbers added, removed and kept relative to it;
     the first load has no previous load and counts everything as added.
     Catalog numbers are compared as sets, so repeated records count once.
-    The load table (one row per load) is the only broadcast side.
     """
     ids = catalog.select("fetched_at", "norad_cat_id").where(F.col("norad_cat_id").isNotNull()).distinct()
     loads = catalog.select("fetched_at").distinct()
     chain = loads.select(
         "fetched_at", F.lag("fetched_at").over(Window.orderBy("fetched_at")).alias("previous_fetched_at")
     )
-    current = ids.join(F.broadcast(chain), ["fetched_at"])
+    current = ids.join(chain, ["fetched_at"])
     earlier = ids.select(F.col("fetched_at").alias("previous_fetched_at"), "norad_cat_id", F.lit(True).alias("_seen"))
     matched = current.join(earlier, ["previous_fetched_at", "norad_cat_id"], "left")
     per_load = matched.groupBy("fetched_at").agg(
         F.count(F.lit(1)).alias("_total"), F.count_if(F.coalesce("_seen", F.lit(False))).alias("kept")
     )
     sizes = per_load.select(F.col("fetched_at").alias("previous_fetched_at"), F.col("_total").alias("_previous_total"))
-    with_previous = chain.join(per_load, ["fetched_at"], "left").join(
-        F.broadcast(sizes), ["previous_fetched_at"], "left"
-    )
+    with_previous = chain.join(per_load, ["fetched_at"], "left").join(sizes, ["previous_fetched_at"], "left")
     return with_previous.select(
         "fetched_at",
         "previous_fetched_at",

@@ -20,28 +20,28 @@ from groundtrack.functions.rounding import round_half_away, round_half_even
 from groundtrack.functions.timefmt import display_text
 from groundtrack.operators.ordering import with_global_rank
 from groundtrack.schemas import POSITION_COLUMNS
-from groundtrack.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from groundtrack.session import stored
 
 RETENTION = dt.timedelta(hours=24)
 LATITUDE_BINS = 30
 
 
-def latest_positions(positions: DataFrame, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def latest_positions(positions: DataFrame, store_newest: bool = True) -> DataFrame:
     """Each named object's rows at its newest timestamp, ties and repeats kept.
 
     Two phases instead of a ranking window (which would put a hot object's
     whole history into one task): the newest time per name is a partial
     aggregate, then a semi-join on (name, timestamp) keeps the matching rows.
-    The per-name side is broadcast only when its measured size allows;
-    otherwise the join shuffles on (name, timestamp), which spreads a hot
-    name over many partitions. With ``max_broadcast_rows=None`` the side is
-    not materialized and adaptive execution picks the join at run time (used
-    per micro-batch, where writing a checkpoint each time would pile up).
+    The per-name side is stored first, so Spark broadcasts it if its size in
+    bytes allows; otherwise the join shuffles on (name, timestamp), which
+    spreads a hot name over many partitions. With ``store_newest=False``
+    adaptive execution picks the join at run time (used per micro-batch, where
+    stored tables would pile up).
     """
     named = positions.where(F.col("name").isNotNull() & F.col("timestamp").isNotNull())
     newest = named.groupBy("name").agg(F.max("timestamp").alias("timestamp"))
-    if max_broadcast_rows is not None:
-        newest = broadcast_if_small(newest, max_broadcast_rows)
+    if store_newest:
+        newest = stored(newest, "newest-times")
     return named.join(newest, ["name", "timestamp"], "left_semi").select(
         "name", "latitude", "longitude", "altitude_km", "timestamp"
     )

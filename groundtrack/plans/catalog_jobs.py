@@ -13,9 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundtrack import schemas
 from groundtrack.operators import catalog as cat
-from groundtrack.operators import positions as pos
 from groundtrack.plans import maintenance, settings
 from groundtrack.session import fresh_dir, materialize, path_exists, use_utc
 from groundtrack.sources import documents, tables
@@ -96,21 +94,37 @@ GROUP BY object_type, fetch_date
 """
 
 
-def publish_catalog_view(catalog_table: DataFrame, view: str = CATALOG_VIEW) -> DataFrame:
-    """Daily statistics over the stored table, published as a replaceable
-    temporary view."""
-    stats = cat.daily_stats(catalog_table.select(*schemas.CATALOG_COLUMNS)).select(
-        "object_type", "fetch_date", "total_objects", "avg_inclination", "avg_mean_motion"
-    )
-    stats.createOrReplaceTempView(view)
-    return stats
+def publish_catalog_view(spark: SparkSession, table_path: str, view: str = CATALOG_VIEW) -> DataFrame:
+    """Daily statistics of the stored catalog as a replaceable view.
+
+    The view is kept as SQL text, so each use finds the files that the table
+    holds then.
+    """
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {view} AS
+        SELECT object_type, CAST(fetch_date AS DATE) AS fetch_date, count(*) AS total_objects,
+               avg(inclination) AS avg_inclination, avg(mean_motion) AS avg_mean_motion
+        FROM parquet.`{table_path}`
+        GROUP BY object_type, fetch_date""")
+    return spark.table(view)
+
+
+def publish_positions_view(spark: SparkSession, table_path: str, view: str = POSITIONS_VIEW) -> DataFrame:
+    """Statistics per object of the stored positions, as a view that follows the table."""
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY VIEW {view} AS
+        SELECT name, norad_id, avg(altitude_km) AS avg_altitude_km, min(altitude_km) AS min_altitude_km,
+               max(altitude_km) AS max_altitude_km, count(*) AS total_records, max(timestamp) AS last_seen
+        FROM parquet.`{table_path}`
+        GROUP BY name, norad_id""")
+    return spark.table(view)
 
 
 def catalog_daily_load_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Apply every load to the snapshot table, then publish the daily view."""
-    stored = catalog_replace_day_job(spark, tables_dir, table_path)
-    publish_catalog_view(stored)
-    return spark.table(CATALOG_VIEW)
+    table_path = table_path or fresh_dir(spark, "catalog")
+    catalog_replace_day_job(spark, tables_dir, table_path)
+    return publish_catalog_view(spark, table_path)
 
 
 TYPE_DISTRIBUTION_SQL = """
@@ -156,13 +170,11 @@ def register_views_job(spark: SparkSession, tables_dir: str, warehouse: str | No
     use_utc(spark)
     warehouse = warehouse or fresh_dir(spark, "warehouse")
     catalog_path, positions_path = f"{warehouse}/catalog", f"{warehouse}/positions"
-    stored_catalog = apply_loads(tables.read_catalog(spark, tables_dir), catalog_path)
+    apply_loads(tables.read_catalog(spark, tables_dir), catalog_path)
     tables.ensure_position_table(spark, positions_path)
     tables.append_positions(tables.read_positions(spark, tables_dir), positions_path)
-    publish_catalog_view(stored_catalog)
-    stored_positions = tables.read_position_table(spark, positions_path).select(*schemas.POSITION_COLUMNS)
-    pos.position_stats(stored_positions).createOrReplaceTempView(POSITIONS_VIEW)
-    return spark.table(POSITIONS_VIEW)
+    publish_catalog_view(spark, catalog_path)
+    return publish_positions_view(spark, positions_path)
 
 
 def staging_write_job(spark: SparkSession, tables_dir: str, staging_path: str | None = None) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtrack.operators.positions import retention_cutoff
-from groundtrack.plans import settings
-from groundtrack.session import fresh_dir, use_utc
-from groundtrack.sources import documents, tables
+from groundtrack.session import delete_path, fresh_dir, list_dirs, make_dirs, rename_path, use_utc
+from groundtrack.sources import tables
 
 POSITIONS_APPEND_SQL = """
 SELECT name, norad_id, latitude, longitude, altitude_km, "timestamp",
@@ -34,31 +33,53 @@ def positions_append_job(spark: SparkSession, tables_dir: str, table_path: str |
 
 @dataclass(frozen=True)
 class RetentionResult:
+    """Row counts, the table that is left, and where the removed files went."""
+
     removed: int
     remaining: int
     table: DataFrame
+    expired_path: str
 
 
-def apply_retention(spark: SparkSession, table_path: str, as_of: dt.datetime = settings.MAINTENANCE_AS_OF) -> RetentionResult:
-    """Rewrite the position table to hold only rows strictly newer than
-    ``as_of`` - 24 h, reporting rows removed and kept.
+def apply_retention(spark: SparkSession, table_path: str, as_of: dt.datetime | None = None) -> RetentionResult:
+    """Keep only rows strictly newer than ``as_of`` - 24 h in the position table.
 
-    Survivors are written to a new folder, then swapped in; the previous
-    version is moved aside, not deleted, so files a streaming sink still
-    lists stay where its log expects them. The day bound on ``event_date``
-    lets Spark skip whole old partitions. Rerunning with the same ``as_of``
-    changes nothing.
+    ``as_of`` is the current time if omitted. Days before the cutoff, and rows
+    without a time, leave the table as whole partitions. Of the cutoff's own day only
+    loads that hold expired rows are rewritten, each under its own name: the
+    survivors are written first and then take the old files' place. Ingest may
+    go on meanwhile. Removed files go to ``expired_path`` beside the table, for
+    the operator to delete once no reader needs them. Rerunning with the same
+    ``as_of`` changes nothing.
     """
     use_utc(spark)
-    cutoff = retention_cutoff(as_of)
-    stored = tables.read_position_table(spark, table_path)
-    kept = (F.col("timestamp") > F.lit(cutoff)) & (F.col("event_date") >= F.lit(cutoff.date()))
-    counts = stored.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(kept, F.lit(False))).alias("remaining")
-    ).first()
-    fresh = f"{table_path}.retained-{uuid.uuid4().hex}"
-    stored.where(kept).write.mode("errorifexists").partitionBy("event_date").parquet(fresh)
-    documents.swap_in(spark, fresh, table_path)
-    return RetentionResult(
-        counts["rows"] - counts["remaining"], counts["remaining"], tables.read_position_table(spark, table_path)
-    )
+    cutoff = retention_cutoff(as_of or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
+    day = f"event_date={cutoff.date()}"
+    stored = tables.read_position_loads(spark, table_path)
+    of_day = stored.where(F.col("event_date") == F.lit(cutoff.date()))
+    kept = F.col("timestamp") > F.lit(cutoff)
+    touched = of_day.groupBy("load").agg(F.count_if(~kept).alias("old")).where("old > 0").collect()
+    # Whole days are counted from file footers alone.
+    newer = stored.where(F.col("event_date") > F.lit(cutoff.date())).count()
+    remaining = newer + of_day.where(kept).count()
+    older = stored.where(F.col("event_date").isNull() | (F.col("event_date") < F.lit(cutoff.date()))).count()
+
+    run = uuid.uuid4().hex
+    expired, fresh = f"{table_path}.expired-{run}", f"{table_path}.writing-{run}"
+    if touched:
+        loads = [row["load"] for row in touched]
+        of_day.where(F.col("load").isin(loads) & kept).drop("event_date").write.partitionBy("load").parquet(fresh)
+        survivors = set(list_dirs(spark, fresh))
+        make_dirs(spark, f"{expired}/{day}")
+        for name in (f"load={load}" for load in loads):
+            rename_path(spark, f"{table_path}/{day}/{name}", f"{expired}/{day}/{name}")
+            if name in survivors:
+                rename_path(spark, f"{fresh}/{name}", f"{table_path}/{day}/{name}")
+        delete_path(spark, fresh)
+    make_dirs(spark, expired)
+    for name in list_dirs(spark, table_path):
+        # The partition of rows without a time has a name of underscores and capitals.
+        if name.startswith("event_date=") and (name < day or name.startswith("event_date=_")):
+            rename_path(spark, f"{table_path}/{name}", f"{expired}/{name}")
+    removed = older + sum(row["old"] for row in touched)
+    return RetentionResult(removed, remaining, tables.read_position_table(spark, table_path), expired)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from groundtrack.plans import settings
-from groundtrack.schemas import MESSAGE, POSITION_COLUMNS, POSITION_TABLE, REJECT
+from groundtrack.schemas import MESSAGE, POSITION_COLUMNS, REJECT
 from groundtrack.session import fresh_dir, use_utc
 from groundtrack.sources import tables, topics
 from groundtrack.streaming import feed, ingest, live, snapshots
@@ -80,23 +80,23 @@ def _messages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int |
 
 def run_ingest(spark: SparkSession, tables_dir: str, work_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Ingest every available message into ``work_dir``/positions and
-    ``work_dir``/rejects; running it again resumes from the checkpoints."""
+    ``work_dir``/rejects; running it again resumes from the checkpoint."""
     messages = _messages(spark, tables_dir, max_files_per_trigger)
-    ingest.start_ingest(messages, f"{work_dir}/positions", f"{work_dir}/rejects", f"{work_dir}/checkpoints").await_all()
+    ingest.start_ingest(messages, f"{work_dir}/positions", f"{work_dir}/rejects", f"{work_dir}/checkpoint").awaitTermination()
 
 
 def stream_ingest_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
                       work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or fresh_dir(spark, "ingest")
     run_ingest(spark, tables_dir, work_dir, max_files_per_trigger)
-    return spark.read.schema(POSITION_TABLE).parquet(f"{work_dir}/positions").select(*POSITION_COLUMNS)
+    return tables.read_position_table(spark, f"{work_dir}/positions").select(*POSITION_COLUMNS)
 
 
 def stream_ingest_rejects_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
                               work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or fresh_dir(spark, "ingest")
     run_ingest(spark, tables_dir, work_dir, max_files_per_trigger)
-    return spark.read.schema(REJECT).parquet(f"{work_dir}/rejects")
+    return spark.read.schema(REJECT).parquet(f"{work_dir}/rejects").select(*REJECT.names)
 
 
 def stream_ingest_live_stats_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,

@@ -1,4 +1,4 @@
-"""Session settings, shared storage locations and size-checked broadcasts.
+"""Session settings, shared storage locations and stored intermediates.
 
 Jobs keep every intermediate they write under the folder the cluster names in
 ``spark.checkpoint.dir`` (shared storage on a cluster). Only a local-mode
@@ -11,15 +11,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Upper bound on rows of a per-object side table that may be broadcast.
-# Per-object tables hold one row per tracked name, a few tens of bytes each,
-# so the bound keeps a broadcast near 50 MB.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def use_utc(spark: SparkSession) -> None:
     """All times in this library are UTC instants; render and parse them so."""
@@ -76,6 +70,11 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursive delete; callers only pass folders they created in this run."""
     fs, hpath = _fs(spark, path)
@@ -99,10 +98,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a side table and broadcast it only when its row count is
-    within ``max_rows``; otherwise return it for a shuffle join."""
-    side = materialize(df)
-    if side.count() <= max_rows:
-        return F.broadcast(side)
-    return side
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to the checkpoint folder and read it back.
+
+    Spark then knows its size in bytes and decides itself whether a join can
+    broadcast it.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

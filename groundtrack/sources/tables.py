@@ -7,6 +7,8 @@ column name, so Parquet filters and column pruning reach the scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +76,8 @@ def ensure_catalog_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ensure_position_table(spark: SparkSession, path: str) -> DataFrame:
-    return ensure_table(spark, path, schemas.POSITION_TABLE, "event_date")
+    ensure_table(spark, path, schemas.POSITION_TABLE, "event_date")
+    return read_position_table(spark, path)
 
 
 def with_event_date(positions: DataFrame) -> DataFrame:
@@ -82,17 +85,37 @@ def with_event_date(positions: DataFrame) -> DataFrame:
     return positions.select(*schemas.POSITION_COLUMNS, F.to_date("timestamp").alias("event_date"))
 
 
-def append_positions(positions: DataFrame, path: str) -> None:
+def write_load(rows: DataFrame, path: str, load: str, *partitions: str) -> None:
+    """Write ``rows`` to the table at ``path`` as the load named ``load``.
+
+    The load's name is the last partition level. Writing a load again replaces
+    it alone, which makes a repeated write harmless.
+    """
+    (
+        rows.withColumn("load", F.lit(load))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions, "load")
+        .parquet(path)
+    )
+
+
+def append_positions(positions: DataFrame, path: str, load: str | None = None) -> None:
     """Append positions to the table partitioned by UTC event day; nothing
-    is merged, so re-appending the same rows duplicates them. Rows are sorted
-    by time inside each task (no shuffle), so Parquet row-group statistics
-    let time filters skip data."""
+    is merged, so re-appending the same rows duplicates them, unless under the
+    same ``load``. Rows are sorted by time inside each task (no shuffle), so
+    Parquet row-group statistics let time filters skip data."""
     rows = with_event_date(positions).sortWithinPartitions("event_date", "timestamp")
-    rows.write.mode("append").partitionBy("event_date").parquet(path)
+    write_load(rows, path, load or f"append-{uuid.uuid4().hex}", "event_date")
 
 
 def read_position_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.POSITION_TABLE).parquet(path)
+    return read_position_loads(spark, path).drop("load")
+
+
+def read_position_loads(spark: SparkSession, path: str) -> DataFrame:
+    """The position table with the name of each row's ``load``."""
+    return spark.read.schema(T.StructType(schemas.POSITION_TABLE.fields + [T.StructField("load", T.StringType())])).parquet(path)
 
 
 def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:

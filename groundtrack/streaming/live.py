@@ -210,19 +210,19 @@ LATEST = T.StructType([
 def latest_merger(state_dir: str):
     """``foreachBatch`` function: merge a batch into the held latest rows.
 
-    The held rows are the previous committed version; a batch row older than
-    a name's held time never replaces it, a row tying it joins it.
+    The held rows are the version this query committed last; a batch row older
+    than a name's held time never replaces it, a row tying it joins it.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
         rows = batch.select(*LATEST.fieldNames())
-        previous = snapshots.latest_version(spark, state_dir, before=batch_id)
+        previous = snapshots.version_before(spark, state_dir, snapshots.query_id(batch), batch_id)
         if previous is not None:
             rows = rows.unionByName(spark.read.schema(LATEST).parquet(previous))
-        snapshots.commit_version(pos.latest_positions(rows, max_broadcast_rows=None), state_dir, batch_id)
+        return pos.latest_positions(rows, store_newest=False)
 
-    return merge
+    return snapshots.snapshot_writer(state_dir, merge)
 
 
 def start_latest_positions(positions: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True,

@@ -167,10 +167,10 @@ def test_retention_rewrite_counts_and_rerun(spark, sf001):
     path = f"{folder}/positions"
     tables.ensure_position_table(spark, path)
     tables.append_positions(tables.read_positions(spark, sf001), path)
-    first = position_store.apply_retention(spark, path)
+    first = position_store.apply_retention(spark, path, dt.datetime(2026, 6, 17, tzinfo=UTC))
     assert first.removed + first.remaining == tables.read_positions(spark, sf001).count()
     assert first.table.count() == first.remaining
-    second = position_store.apply_retention(spark, path)
+    second = position_store.apply_retention(spark, path, dt.datetime(2026, 6, 17, tzinfo=UTC))
     assert (second.removed, second.remaining) == (0, first.remaining)
 
 

@@ -79,7 +79,12 @@ def test_latest_falls_back_to_shuffle_join_when_side_is_large(spark):
     rows = [(f"N{i % 7}", i, 0.0, 0.0, float(i), t0 + dt.timedelta(seconds=i % 5)) for i in range(200)]
     df = _positions(spark, rows)
     small = sorted(pos.latest_positions(df).collect())
-    large = sorted(pos.latest_positions(df, max_broadcast_rows=1).collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = sorted(pos.latest_positions(df).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert small == large
     assert len(small) == 40  # every name reaches offset 4; 40 rows sit there
 
