@@ -4,9 +4,10 @@ A text's pieces form a lattice. A forward Viterbi pass gives the best score up
 to every place; a backward A* search from the end uses these as its exact
 estimate, so paths leave the queue in order of their whole score.
 
-No piece reaches from a word into the blank before the next one, so each word
-is searched once and remembered. A text's n best paths then differ from the
-best one only in the n - 1 words whose second path costs least.
+Where no piece reaches from one word into the next, each word is scored once
+and remembered. The forward pass also tells what a word's second path costs,
+and a text's n best paths differ from the best one only in the n - 1 words
+where that costs least: only those are searched.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -24,22 +25,34 @@ from groundtrack.llm.common import over_columns, read_table
 
 BLANK = "▁"
 PATHS = 2
-_KNOWN_WORDS = 300_000
+#: Characters of the words whose best path is remembered.
+_KNOWN_CHARACTERS = 4_000_000
+#: Ways to split a text into words, finest first.
+_SPLITS = [re.compile(x) for x in (
+    f"{BLANK}*(?:[^\\W\\d_²]+|\\d+|(?:[^{BLANK}\\w]|[_²])+)|{BLANK}+",
+    f"{BLANK}*[^{BLANK}]+|{BLANK}+",
+    "(?s).+")]
 
 
 class PieceLattice:
     """Pieces with scores; characters without a piece fall back to byte pieces or the unknown id."""
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: dict[int, int] | None = None, unknown: int = 0):
-        self.pieces, self.byte_ids, self.unknown = pieces, byte_ids or {}, unknown
-        self._beginnings = {x[:end] for x in pieces for end in range(1, len(x))}
+        self.byte_ids, self.unknown = byte_ids or {}, unknown
+        # One dictionary per beginning of a piece, by next character; "" holds the piece that ends there.
+        self._trie: dict = {}
+        for piece, value in pieces.items():
+            node = self._trie
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[""] = value
         self.worst = min((x[1] for x in pieces.values()), default=0.0) - 10
-        crossing = any(BLANK in x.lstrip(BLANK) for x in pieces)
-        self._split = re.compile(r"(?s).+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+        self._split = next(x for x in _SPLITS if all(len(x.findall(piece)) < 2 for piece in pieces))
         self._texts = ({unknown: "\N{REPLACEMENT CHARACTER}".encode()}
                        | {i: x.replace(BLANK, " ").encode() for x, (i, _) in pieces.items()}
                        | {i: bytes([b]) for b, i in self.byte_ids.items()})
-        self._known: dict = {}
+        self._known: dict[str, tuple[bytes, float, float]] = {}
+        self._held = 0
 
     @classmethod
     def load(cls, model: bytes) -> PieceLattice:
@@ -51,22 +64,49 @@ class PieceLattice:
                     if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))},
                    {int(sp.id_to_piece(i)[1:-1], 16): i for i in ids if sp.is_byte(i)}, sp.unk_id())
 
+    def best_path(self, word: str) -> tuple[bytes, float, float]:
+        """Ids of the best segmentation, its score, and how much less the second best scores."""
+        size, low = len(word), float("-inf")
+        best, second, back = [0.0] + [low] * size, [low] * (size + 1), [(0, -1)] * (size + 1)
+        for start, character in enumerate(word):
+            here, end, node = best[start], start + 1, self._trie.get(character)
+            found = (-1, self.worst) if node is None else node.get("") or (-1, self.worst)
+            while True:
+                if found:
+                    score = here + found[1]
+                    if score > best[end]:
+                        second[end], best[end], back[end] = best[end], score, (start, found[0])
+                    elif score > second[end]:
+                        second[end] = score
+                if end == size or node is None:
+                    break
+                node = node.get(word[end])
+                if node is None:
+                    break
+                end += 1
+                found = node.get("")
+        # The second path leaves the best one at one place and is the best path before it.
+        ids, place, loss = [], size, float("inf")
+        while place:
+            loss = min(loss, best[place] - second[place])
+            place, number = back[place]
+            ids.extend([number] if number >= 0 else reversed(self._fallback(word[place])))
+        return array("i", reversed(ids)).tobytes(), best[size], loss
+
     def word_paths(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The n best segmentations with their scores, best first."""
-        pieces, size = self.pieces, len(word)
+        size = len(word)
         best, edges = [0.0] + [float("-inf")] * size, [[] for _ in range(size + 1)]
         for start in range(size):
             here = best[start]
+            node = self._trie
             for end in range(start + 1, size + 1):
-                part = word[start:end]
-                found = pieces.get(part)
-                if found is None and end == start + 1:
-                    found = (-1, self.worst)
-                if found is not None:
+                node = node.get(word[end - 1], {})
+                found = node.get("") or (None if end > start + 1 else (-1, self.worst))
+                if found:
                     edges[end].append((start, *found))
-                    if here + found[1] > best[end]:
-                        best[end] = here + found[1]
-                if part not in self._beginnings:
+                    best[end] = max(best[end], here + found[1])
+                if not node:
                     break
         queue, made, paths = [(-best[size], 0, size, 0.0, None)], 0, []
         while queue and len(paths) < n:
@@ -88,46 +128,37 @@ class PieceLattice:
         return [self.byte_ids[x] for x in data] if self.byte_ids else [self.unknown]
 
     def _paths(self, text: str, n: int):
-        """The words' paths, and the n cheapest (loss against the best path, changed words)."""
-        if len(self._known) > _KNOWN_WORDS:
-            self._known.clear()
-        words, known = [], self._known
-        for word in self._split.findall(BLANK + text.replace(" ", BLANK)):
-            paths = known.get(word)
-            if paths is None or paths[0] < n:
-                found = self.word_paths(word, n)
-                paths = (n, found, found[0][0] - found[1][0] if len(found) > 1 else float("inf"))
-                if len(word) < 100:
-                    known[word] = paths
-            words.append(paths)
-        choices: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
+        """The words' best ids, their score, and the n cheapest (loss against it, other ids by word number)."""
+        words, known = self._split.findall(BLANK + text.replace(" ", BLANK)), self._known
+        if self._held > _KNOWN_CHARACTERS:
+            known.clear()
+            self._held = 0
+        for word in set(words).difference(known):
+            known[word] = self.best_path(word)
+            self._held += len(word)
+        ids, scores, losses = zip(*map(known.__getitem__, words))
+        choices: list[tuple[float, int, dict[int, list[int]]]] = [(0.0, 0, {})]
         if n > 1:
-            losses = np.array([x[2] for x in words])
-            for i in np.argsort(losses, kind="stable")[: n - 1].tolist():
-                paths = words[i][1]
-                choices = heapq.nsmallest(n, [(loss + paths[0][0] - path[0], (*changed, (i, k)) if k else changed)
-                                              for loss, changed in choices for k, path in enumerate(paths[:n])])
-        return words, choices
+            for i in np.argsort(np.array(losses), kind="stable")[: n - 1].tolist():
+                paths = self.word_paths(words[i], n)
+                every = [(loss + paths[0][0] - path[0], changed | {i: path[1]} if k else changed)
+                         for loss, _, changed in choices for k, path in enumerate(paths)]
+                choices = heapq.nsmallest(n, [(loss, k, changed) for k, (loss, changed) in enumerate(every)])
+        return ids, sum(scores), [(loss, changed) for loss, _, changed in choices]
 
     def encode(self, text: str | None, n: int = PATHS) -> list[tuple[float, list[int]]]:
         """The n best segmentations of a whole text, best first; one empty path for an empty text."""
         if not text:
             return [(0.0, [])]
-        words, choices = self._paths(text, n)
-        score, result = sum(x[1][0][0] for x in words), []
-        for loss, changed in choices:
-            other = dict(changed)
-            result.append((score - loss, [y for i, x in enumerate(words) for y in x[1][other.get(i, 0)][1]]))
-        return result
-
-    def best(self, text: str | None, n: int = PATHS) -> tuple[list[int], list[float]]:
+        ids, score, choices = self._paths(text, n)
+        return [(score - loss, [y for i, x in enumerate(ids) for y in changed.get(i) or array("i", x)]) for loss, changed in choices]
+
+    def best(self, text: str | None, n: int = PATHS) -> tuple[np.ndarray, list[float]]:
         """The best segmentation, and the scores of the n best."""
         if not text:
-            return [], [0.0]
-        words, choices = self._paths(text, n)
-        found = [x[1][0] for x in words]
-        score = sum([x[0] for x in found])
-        return list(chain.from_iterable([x[1] for x in found])), [score - loss for loss, _ in choices]
+            return np.zeros(0, np.int32), [0.0]
+        ids, score, choices = self._paths(text, n)
+        return np.frombuffer(b"".join(ids), np.int32), [score - loss for loss, _ in choices]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation; byte pieces join into characters."""
@@ -149,7 +180,7 @@ def segment(documents: DataFrame, model: bytes, paths: int = PATHS) -> DataFrame
         rows = []
         for doc_id, text in zip(frame["doc_id"], frame["text"]):
             ids, scores = loaded[0].best(text, paths)
-            rows.append((doc_id, np.array(ids, np.int32), len(ids), scores, loaded[0].decode(ids) == (text or "")))
+            rows.append((doc_id, ids, len(ids), scores, loaded[0].decode(ids.tolist()) == (text or "")))
         return pd.DataFrame(rows, columns=["doc_id", "ids", "n_tokens", "path_scores", "exact"])
 
     def run(frames):
