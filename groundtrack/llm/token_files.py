@@ -13,11 +13,11 @@ their token counts and the compressed bit-planes.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,13 +28,55 @@ from groundtrack.session import fresh_dir
 #: A shard closes once it holds this many tokens; documents are never split.
 SHARD_TOKENS = 2_000_000
 END_ID = 2
-#: The split of byte-level BPE. No token reaches across it, so each word is encoded once and remembered.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_KNOWN_WORDS = 400_000
+#: Words with the white space before them. Tokens of byte-level BPE never reach from a visible
+#: character into the blank or line end after it, so each word is encoded once and remembered.
+_WORDS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+_KNOWN_CHARACTERS = 4_000_000
 _SHARD_SCHEMA = ("part int, part_start long, n_tokens long, bits int, doc_ids binary, doc_tokens binary, "
                  "planes array<binary>")
 
 
+class WordEncoder:
+    """Token ids of whole texts by a byte-level BPE tokenizer, one lookup per word."""
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.vocabulary = self.tokenizer.get_vocab_size()
+        # A token is spelled with one character per byte.
+        self._bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.vocabulary)])
+        self._known: dict[str, bytes] = {}
+        self._held = 0
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        self._held += sum(map(len, words))
+        # Words that begin with a blank and end visibly can be encoded in one go and cut apart by their bytes.
+        plain = [x for x in words if x[0] in " \n" and not x[-1].isspace()]
+        for word in set(words).difference(plain):
+            self._known[word] = self._ids(word).tobytes()
+        if plain:
+            ids = self._ids("".join(plain))
+            ends = np.cumsum([len(x.encode()) for x in plain])
+            cuts = [0, *((np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1) * 4).tolist()]
+            data = ids.tobytes()
+            self._known.update(zip(plain, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids as unsigned 32-bit integers."""
+        words = _WORDS.findall(text or "")
+        if self._held > _KNOWN_CHARACTERS:
+            self._known.clear()
+            self._held = 0
+        if unseen := list(set(words).difference(self._known)):
+            self._learn(unseen)
+        return b"".join(map(self._known.__getitem__, words))
+
+
 class WaveletMatrix:
     """Token sequence as bit-planes, highest bit first."""
 
@@ -47,7 +89,7 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
-        planes, ids = [], ids.astype(np.uint32)
+        planes, ids = [], ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for level in reversed(range(bits)):
             plane = (ids >> level) & 1 == 1
             planes.append(np.packbits(plane).tobytes())
@@ -120,11 +162,8 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_
 
     def encode(frames):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, end = Tokenizer.from_str(shared.value), np.uint32(end_id).tobytes()
-        tokenizer.encode_special_tokens = True
-        bits = max(tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
+        encoder, end = WordEncoder(shared.value), np.uint32(end_id).tobytes()
+        bits = max(encoder.vocabulary - 1, end_id, 1).bit_length()
         part, start, doc_ids, encoded, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def shard():
@@ -134,18 +173,10 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_
                                  "doc_ids": [np.array(doc_ids, np.int64).tobytes()], "doc_tokens": [sizes.tobytes()],
                                  "planes": [[x.tobytes() for x in matrix.planes]]})
 
-        known: dict[str, bytes] = {}
         for frame in frames:
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                words = _WORDS.findall(text or "")
-                if unseen := list(set(words).difference(known)):
-                    if len(known) > _KNOWN_WORDS:
-                        known.clear()
-                        unseen = list(set(words))
-                    found = tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-                    known.update((x, np.array(y.ids, np.uint32).tobytes()) for x, y in zip(unseen, found))
                 doc_ids.append(doc_id)
-                encoded.append(np.frombuffer(b"".join([*map(known.__getitem__, words), end]), np.uint32))
+                encoded.append(np.frombuffer(encoder.encode(text) + end, np.uint32))
                 held += len(encoded[-1])
                 if held >= SHARD_TOKENS:
                     yield shard()
