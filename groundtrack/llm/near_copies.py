@@ -28,6 +28,8 @@ from groundtrack.llm.common import blank_words, hash_words, read_table, stored
 #: Counters of the n-gram frequency sketch: its size does not depend on the corpus.
 SKETCH_BITS = 18
 BATCH = 256
+#: Partners that one group of the check holds on average; a node with more is dealt over several groups.
+PARTNERS = 2048
 #: Turns in which nodes meet hubs before the last turn compares what is left.
 HUB_TURNS = 3
 
@@ -57,14 +59,17 @@ def least_shared(n: int, percent: int) -> int:
 
 def divide_skip(query: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
     """Numbers of the sets that overlap enough with ``query``."""
-    lists: dict[int, list[int]] = {}
-    wanted = set(query.tolist())
-    for number, grams in enumerate(sets):
-        for gram in wanted.intersection(grams.tolist()):
-            lists.setdefault(gram, []).append(number)
+    if not len(query) or not sets:
+        return []
+    every = np.concatenate(sets)
+    at = np.minimum(np.searchsorted(query, every), len(query) - 1)
+    hit = query[at] == every
+    order = np.argsort(at[hit], kind="stable")
+    numbers, ends = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[hit][order], np.cumsum(np.bincount(at[hit]))
+    lists = [x.tolist() for x in np.split(numbers, ends[:-1]) if len(x)]
     needed = [required_overlap(len(query), len(x), percent) for x in sets]
     least = min(needed, default=1)
-    ordered = sorted(lists.values(), key=len, reverse=True)
+    ordered = sorted(lists, key=len, reverse=True)
     # At most least - 1 lists may be left to probing, else a partner could stand in those alone.
     long, short = ordered[: least - 1], ordered[least - 1:]
     found = []
@@ -171,7 +176,9 @@ def _left_pairs(placed: DataFrame, percent: int) -> DataFrame:
 def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets overlap enough."""
     # Written first, so that Spark knows the pairs' size and need not move all sets to meet a few.
-    dealt = stored(pairs.withColumn("batch", F.pmod(F.xxhash64("b"), F.lit(64))), "pairs")
+    met = stored(pairs, "pairs")
+    batches = met.groupBy("a").agg((1 + F.floor(F.count("*") / PARTNERS)).alias("batches"))
+    dealt = met.join(batches, "a").select("a", "b", F.expr("pmod(xxhash64(b), batches)").alias("batch"))
     sets = nodes.select("node", "grams")
     candidates = dealt.join(sets.withColumnRenamed("node", "b"), "b").select(
         "a", "batch", "b", F.lit(False).alias("own"), "grams")
@@ -191,22 +198,38 @@ def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return candidates.unionByName(queries).groupBy("a", "batch").applyInPandas(check, "a long, b long")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a smaller node, which has none itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up > 0 and down > 0").isEmpty()
+
+
 def connected(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node on an edge: alternate stars until no edge changes."""
-    edges = stored(edges.select("a", "b").where("a <> b").distinct(), "links")
-    before = None
-    while True:
+    """(node, root) for every node on an edge: alternate stars until each group is one star."""
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while not _are_stars(edges):
         both = edges.union(edges.select(F.col("b"), F.col("a")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
-        down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        # Each node's larger neighbours move to its smallest one, then each node's smaller ones do.
+        down = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = down.groupBy("a").agg(F.min("b").alias("low"))
         small = down.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low.select("a", "low"))
         edges = stored(small.where("a <> b").distinct(), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
-        before = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
+
+
+def _merged(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``groups`` after new links: only the groups' roots and single nodes are connected anew."""
+    if groups is None:
+        return stored(connected(links), "groups")
+    for end in ("a", "b"):
+        root = groups.select(F.col("node").alias(end), "root")
+        links = links.join(root, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    joined = stored(connected(links), "joined-groups")
+    moved = groups.join(joined.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
+    single = joined.join(groups, "node", "left_anti").select("node", "root")
+    return stored(moved.select("node", F.coalesce("new", "root").alias("root")).union(single), "groups")
 
 
 def link_near_copies(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -226,14 +249,20 @@ def link_near_copies(documents: DataFrame, size: int = 3, percent: int = 90) ->
     lists = rarest.groupBy("gram").count().where("count > 1").select("gram")
     meeting = stored(rarest.join(lists, "gram").join(nodes.select("node", "n", "copies"), "node"), "shared-grams")
 
-    links = groups = None
-    for turn in range(HUB_TURNS + 1):
+    groups, turn = None, 0
+    while turn <= HUB_TURNS:
         placed = meeting.withColumn("root", F.col("node")) if groups is None else (
             meeting.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
         pairs = _hub_pairs(placed, turn, percent) if turn < HUB_TURNS else _left_pairs(placed, percent)
         found = stored(_linked(pairs, nodes, percent), "found-links")
-        links = found if links is None else links.union(found)
-        groups = connected(links)
+        if not found.isEmpty():
+            groups = _merged(groups, found)
+            turn += 1
+        else:
+            # Hubs join nothing more: compare what is left.
+            turn = HUB_TURNS if turn < HUB_TURNS else turn + 1
+    if groups is None:
+        groups = nodes.select("node", F.col("node").alias("root")).limit(0)
 
     labelled = rows.select("doc_id", "n", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = labelled.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
