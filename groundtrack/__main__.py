@@ -3,12 +3,15 @@
     spark-submit --py-files groundtrack.zip -m groundtrack <job> <tables_dir> <output>
     python -m groundtrack latest_positions /data/tracking /data/out/latest
 
-``python -m groundtrack --list`` prints the job names.
+``python -m groundtrack --list`` prints the job names. ``--as-of`` sets the
+instant that ingest and retention jobs measure from.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -36,6 +39,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("output", nargs="?", help="where to write the result (Parquet)")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the output")
+    parser.add_argument("--as-of", type=dt.datetime.fromisoformat, help="ISO-8601 instant with offset, such as 2026-06-17T00:00:00+00:00")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list:
@@ -45,8 +49,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         parser.error("job, tables_dir and output are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
+    options = {}
+    if args.as_of:
+        if args.as_of.tzinfo is None:
+            parser.error("--as-of needs an offset, such as +00:00")
+        if "as_of" not in inspect.signature(registry[args.job]).parameters:
+            parser.error(f"{args.job} takes no --as-of")
+        options["as_of"] = args.as_of
     spark = spark or SparkSession.builder.appName(f"groundtrack-{args.job}").getOrCreate()
-    registry[args.job](spark, args.tables_dir).write.mode(args.mode).parquet(args.output)
+    registry[args.job](spark, args.tables_dir, **options).write.mode(args.mode).parquet(args.output)
     return 0
 
 

@@ -194,3 +194,12 @@ def test_text_that_only_resembles_a_message_is_rejected(spark):
                                  "topic_partition int, msg_offset long, value binary")
     found = {r["msg_offset"]: r["reason"] for r in msg.classify(rows).collect()}
     assert [found[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_nan_is_written_as_a_bare_token(spark):
+    name = '"latitude":"NaN"'
+    row = spark.createDataFrame([(name, 1, float("nan"), 2.0, float("nan"), dt.datetime(2026, 6, 16, tzinfo=UTC))],
+                                "name string, norad_id int, latitude double, longitude double, altitude_km double, timestamp timestamp")
+    value = msg.message_encode(row).first().value
+    assert '"latitude":NaN,' in value and '"altitude_km":NaN,' in value
+    assert json.loads(value)["name"] == name
