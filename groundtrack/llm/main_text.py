@@ -24,12 +24,12 @@ from groundtrack.llm.common import over_columns, read_table, stored
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
                     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that never hold main text.
 _ASIDE_TAGS = frozenset("head nav header footer aside form button select menu dialog iframe object".split())
-#: Words in class, id or role that mark everything around an article.
-_ASIDE_WORDS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav\w*|"
-                          r"newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])", re.I)
+#: Whole names in class, id or role that mark everything around an article.
+_ASIDE_NAMES = re.compile(r"(?:^|\s)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|nav\w*|"
+                          r"newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsor\w*|subscribe)(?:$|\s)", re.I)
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup "
                     "time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -38,24 +38,46 @@ _CLOSED_BY_NEXT = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt",
 MAIN = ("article", "main")
 
 
-def blocks(html: str | None):
-    """Yield (path, block text) in page order; parts around the article are left out, void paths mark opened elements.
+def blocks(html: str | None) -> list[tuple[tuple[str, ...], str | None]]:
+    """(path, block text) in page order without the parts around the article; None for a text marks an opened element.
 
     A path lists the open block elements with their classes, outermost first.
+    An element that looks like a part around the article stays when the page's
+    own article, or all of its text, is inside.
     """
-    stack: list[tuple[str, str, bool]] = []
+    found, around = _read(html or "", frozenset())
+    return _read(html or "", around)[0] if around else found
+
+
+def _read(html: str, kept: frozenset[int]) -> tuple[list[tuple[tuple[str, ...], str | None]], frozenset[int]]:
+    """The blocks, and the places of left-out elements around the page's article; those at ``kept`` are not left out."""
+    # Open elements: tag, name in paths, whether left out, place in the page.
+    stack: list[tuple[str, str, bool, int]] = []
+    found: list[tuple[tuple[str, ...], str | None]] = []
     held: list[str] = []
-    place = 0
-    html = html or ""
+    place = longest = 0
+    open_article = open_text = False
+    around: dict[str, set[int]] = {"article": set(), "main": set(), "text": set()}
 
     def flush():
+        nonlocal open_text
         text = " ".join(unescape("".join(held)).split())
         held.clear()
-        return [(tuple(x[1] for x in stack), text)] if text else []
+        if text:
+            open_text = True
+            found.append((tuple(x[1] for x in stack), text))
+
+    def read(end: int):
+        nonlocal longest
+        if not (stack and stack[-1][2]):
+            held.append(html[place: end])
+        elif end - place > longest and not open_text and (size := len(html[place: end].strip())) > longest:
+            if not any(x[0] in _ASIDE_TAGS and x[0] != "form" for x in stack):
+                longest, around["text"] = size, {x[3] for x in stack}
 
     for token in _TOKEN.finditer(html):
-        if token.start() > place and not (stack and stack[-1][2]):
-            held.append(html[place: token.start()])
+        if token.start() > place:
+            read(token.start())
         place = token.end()
         tag = (token[3] or "").lower()
         if not tag:
@@ -63,13 +85,14 @@ def blocks(html: str | None):
         if tag in _INLINE:
             if tag == "br":
                 held.append(" ")
-            elif not token[2] and _ASIDE_WORDS.search(" ".join(filter(None, sum(_NAMES.findall(token[4]), ())))):
-                yield from flush()
-                stack.append((tag, tag, True))
+            elif not token[2] and tag not in _VOID and token.start() not in kept and _ASIDE_NAMES.search(
+                    " ".join(filter(None, sum(_NAMES.findall(token[4]), ())))):
+                flush()
+                stack.append((tag, tag, True, token.start()))
             elif token[2] and stack and stack[-1][0] == tag:
                 stack.pop()
             continue
-        yield from flush()
+        flush()
         if token[2]:
             if any(x[0] == tag for x in stack):
                 while stack.pop()[0] != tag:
@@ -79,12 +102,20 @@ def blocks(html: str | None):
             stack.pop()
         names = " ".join(filter(None, sum(_NAMES.findall(token[4]), ())))
         if tag not in _VOID:
-            aside = bool(stack and stack[-1][2]) or tag in _ASIDE_TAGS or (tag not in ("html", "body", *MAIN) and bool(_ASIDE_WORDS.search(names)))
-            stack.append((tag, f"{tag}.{names}" if names else tag, aside))
-            yield tuple(x[1] for x in stack), None
-    if place < len(html) and not (stack and stack[-1][2]):
-        held.append(html[place:])
-    yield from flush()
+            aside = bool(stack and stack[-1][2]) or token.start() not in kept and (
+                tag in _ASIDE_TAGS or tag not in ("html", "body", *MAIN) and bool(_ASIDE_NAMES.search(names)))
+            if tag in MAIN:
+                if aside:
+                    around[tag].update(x[3] for x in stack)
+                open_article |= tag == "article" and not aside
+            stack.append((tag, f"{tag}.{names}" if names else tag, aside, token.start()))
+            found.append((tuple(x[1] for x in stack), None))
+    if place < len(html):
+        read(len(html))
+    flush()
+    # Beside an article that is read anyway, further ones are comments or teasers.
+    inside = around["main"] | (set() if open_article else around["article"])
+    return found, frozenset(inside or (set() if open_text or open_article else around["text"]))
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
