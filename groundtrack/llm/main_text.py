@@ -4,8 +4,9 @@ Pages of one host come from one template. A token here is an opening tag with
 its path from the root. Tokens that occur equally often in every one of the
 host's pages share an occurrence vector and form an equivalence class; classes
 whose tokens occur once per page and nest by their paths make up the template.
-The parts of the template that hold the page's own text are its slots, and the
-slot that holds the article is read from every page of the host.
+The parts of the template that hold the page's own text are its slots. Where one
+of them is the article, it is read from every page of the host; otherwise all
+slots are read, which leaves out the text that the template itself repeats.
 
 Occurrence vectors are compared by a sum of hashes, so one row per token and
 task moves, however many pages a host has.
@@ -14,7 +15,9 @@ task moves, however many pages a host has.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from html import unescape
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -119,48 +122,56 @@ def _read(html: str, kept: frozenset[int]) -> tuple[list[tuple[tuple[str, ...],
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """(host, slot): the path that holds the article in the host's template.
+    """(host, slot, fixed): where the host's template holds the page's own text.
 
-    An ``article`` or ``main`` element of the template is the slot; without
-    one it is the deepest template element that holds most of the host's text.
+    ``slot`` is the template's ``article`` or ``main`` element, null without
+    one. ``fixed`` lists the paths whose text is the same on different pages.
     """
 
     def tokens(frame: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for host, page, html in zip(frame["host"], frame["page"], frame["html"]):
             counts: dict[str, list[int]] = {}
+            own: dict[str, int] = {}
+            content = 0
             for path, text in blocks(html):
                 if text is None:
                     counts.setdefault("/".join(path), [0, 0])[0] += 1
                 else:
                     for depth in range(1, len(path) + 1):
                         counts.setdefault("/".join(path[:depth]), [0, 0])[1] += len(text)
-            rows += [(host, page, path, count, size) for path, (count, size) in counts.items()]
-        return pd.DataFrame(rows, columns=["host", "page", "path", "count", "size"])
+                    data, name = text.encode("utf-8", "replace") + b"\n", "/".join(path)
+                    own[name], content = crc32(data, own.get(name, 0)), crc32(data, content)
+            rows += [(host, page, path, count, size, own.get(path, -1), content) for path, (count, size) in counts.items()]
+        return pd.DataFrame(rows, columns=["host", "page", "path", "count", "size", "own", "content"])
 
     found = pages.select("host", F.monotonically_increasing_id().alias("page"), "html").mapInPandas(
-        lambda frames: over_columns(frames, tokens), "host string, page long, path string, count int, size long")
+        lambda frames: over_columns(frames, tokens),
+        "host string, page long, path string, count int, size long, own long, content long")
     # Equal sums of page hashes mean equal occurrence vectors: once in each of the same pages.
-    classes = found.groupBy("host", "path").agg(
+    own = F.when(F.col("own") >= 0, F.col("own"))
+    classes = stored(found.groupBy("host", "path").agg(
         F.max("count").alias("most"), F.count("*").alias("support"), F.sum("size").alias("size"),
-        F.sum(F.xxhash64("page", "count") % (1 << 40)).alias("vector"))
-    valid = classes.where("most = 1")
+        F.sum(F.xxhash64("page", "count") % (1 << 40)).alias("vector"), F.count(own).alias("texts"),
+        ((F.min(own) == F.max(own)) & (F.min("content") < F.max("content"))).alias("same")), "page-classes")
     # The class with most support that holds text is the host's outer template; nested ones lie inside it.
     name = F.regexp_extract("path", r"([^/.]*)(?:\.[^/]*)?$", 1)
-    totals = valid.groupBy("host").agg(F.max("size").alias("text"), F.max("support").alias("pages"))
-    rated = valid.join(totals, "host").withColumn("main", name.isin(*MAIN)).where(
-        "size > 0 and (main or size * 2 > text) and support * 2 > pages")
-    return rated.groupBy("host").agg(F.max_by("path", F.struct("main", F.when(F.col("main"), -F.length("path")).otherwise(
-        F.length("path")), "support", "vector", "path")).alias("slot"))
+    totals = classes.where("most = 1").groupBy("host").agg(F.max("support").alias("pages"))
+    rated = classes.join(totals, "host").where("size > 0 and support * 2 > pages").withColumn("main", name.isin(*MAIN) & (F.col("most") == 1))
+    return rated.groupBy("host").agg(
+        F.max_by(F.when(F.col("main"), F.col("path")), F.struct("main", -F.length("path"), "support", "vector", "path")).alias("slot"),
+        F.collect_list(F.when(F.col("same") & (F.col("texts") * 2 > F.col("pages")), F.col("path"))).alias("fixed"))
 
 
-def main_text(html: str | None, slot: str | None) -> str:
-    """Blocks of the slot, or of the page's own article, or of the whole page where it has neither."""
+def main_text(html: str | None, slot: str | None, fixed: Collection[str] = ()) -> str:
+    """Blocks of the slot, or of the page's own article, or all but the fixed ones where it has neither.
+
+    A page with fixed blocks only is returned whole.
+    """
     found = [(path, text) for path, text in blocks(html) if text]
     inside = [text for path, text in found if slot and ("/".join(path) + "/").startswith(slot + "/")]
-    if not inside or slot.rpartition("/")[2].partition(".")[0] not in MAIN:
-        own = [text for path, text in found if any(x.partition(".")[0] in MAIN for x in path)]
-        inside = own or inside
+    inside = inside or [text for path, text in found if any(x.partition(".")[0] in MAIN for x in path)]
+    inside = inside or [text for path, text in found if "/".join(path) not in fixed]
     return "\n\n".join(inside or [text for _, text in found])
 
 
@@ -174,10 +185,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     templates = stored(deduce_templates(hosted), "page-templates")
 
     def extract(frame: pd.DataFrame) -> pd.DataFrame:
-        texts = [main_text(html, slot) for html, slot in zip(frame["html"], frame["slot"])]
+        texts = [main_text(html, slot, () if fixed is None else set(fixed))
+                 for html, slot, fixed in zip(frame["html"], frame["slot"], frame["fixed"])]
         return pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts, "n_chars": [len(x) for x in texts]})
 
-    return hosted.join(templates, "host", "left").select("page_id", "url", "html", "slot").mapInPandas(
+    return hosted.join(templates, "host", "left").select("page_id", "url", "html", "slot", "fixed").mapInPandas(
         lambda frames: over_columns(frames, extract), "page_id long, url string, text string, n_chars long")
 
 
