@@ -18,10 +18,11 @@ import re
 from array import array
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from groundtrack.llm.common import over_columns, read_table
+from groundtrack.llm.common import read_table
 
 BLANK = "▁"
 PATHS = 2
@@ -127,7 +128,7 @@ class PieceLattice:
         data = character.encode("utf-8", "replace")
         return [self.byte_ids[x] for x in data] if self.byte_ids else [self.unknown]
 
-    def _paths(self, text: str, n: int):
+    def _paths(self, text: str, n: int) -> tuple[tuple[bytes, ...], float, list[tuple[float, dict[int, bytes]]]]:
         """The words' best ids, their score, and the n cheapest (loss against it, other ids by word number)."""
         words, known = self._split.findall(BLANK + text.replace(" ", BLANK)), self._known
         if self._held > _KNOWN_CHARACTERS:
@@ -137,28 +138,29 @@ class PieceLattice:
             known[word] = self.best_path(word)
             self._held += len(word)
         ids, scores, losses = zip(*map(known.__getitem__, words))
-        choices: list[tuple[float, int, dict[int, list[int]]]] = [(0.0, 0, {})]
+        choices: list[tuple[float, int, dict[int, bytes]]] = [(0.0, 0, {})]
         if n > 1:
             for i in np.argsort(np.array(losses), kind="stable")[: n - 1].tolist():
-                paths = self.word_paths(words[i], n)
-                every = [(loss + paths[0][0] - path[0], changed | {i: path[1]} if k else changed)
-                         for loss, _, changed in choices for k, path in enumerate(paths)]
+                paths = [(score, array("i", x).tobytes()) for score, x in self.word_paths(words[i], n)]
+                # Of several best paths with one score, the search may meet another one first.
+                others = [x for x in paths if x[1] != ids[i]][: n - 1]
+                every = [(loss + less, changed | more) for loss, _, changed in choices
+                         for less, more in [(0.0, {}), *((paths[0][0] - score, {i: x}) for score, x in others)]]
                 choices = heapq.nsmallest(n, [(loss, k, changed) for k, (loss, changed) in enumerate(every)])
         return ids, sum(scores), [(loss, changed) for loss, _, changed in choices]
 
-    def encode(self, text: str | None, n: int = PATHS) -> list[tuple[float, list[int]]]:
-        """The n best segmentations of a whole text, best first; one empty path for an empty text."""
+    def encode(self, text: str | None, n: int = PATHS) -> list[tuple[float, np.ndarray]]:
+        """Scores and ids of the n best segmentations of a whole text, best first; one empty path for an empty text."""
         if not text:
-            return [(0.0, [])]
+            return [(0.0, np.zeros(0, np.int32))]
         ids, score, choices = self._paths(text, n)
-        return [(score - loss, [y for i, x in enumerate(ids) for y in changed.get(i) or array("i", x)]) for loss, changed in choices]
-
-    def best(self, text: str | None, n: int = PATHS) -> tuple[np.ndarray, list[float]]:
-        """The best segmentation, and the scores of the n best."""
-        if not text:
-            return np.zeros(0, np.int32), [0.0]
-        ids, score, choices = self._paths(text, n)
-        return np.frombuffer(b"".join(ids), np.int32), [score - loss for loss, _ in choices]
+        found = []
+        for loss, changed in choices:
+            path = list(ids)
+            for i, other in changed.items():
+                path[i] = other
+            found.append((score - loss, np.frombuffer(b"".join(path), np.int32)))
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation; byte pieces join into characters."""
@@ -166,30 +168,42 @@ class PieceLattice:
 
 
 def segment(documents: DataFrame, model: bytes, paths: int = PATHS) -> DataFrame:
-    """Per row: doc_id, ids of the best path, scores of all found paths, and whether decoding gives the text back.
+    """Per row: doc_id, ids of the best path and of the next best ones, scores of all, and whether decoding gives the text back.
 
+    ``path_scores`` starts with the best path; ``other_ids`` holds the ids of the paths after it, in the same order.
     Null and empty texts have no ids and score 0. Only texts that hold the
     blank sign itself do not come back exactly: it decodes to a space.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    loaded: list[PieceLattice] = []
-
-    def encode(frame: pd.DataFrame) -> pd.DataFrame:
-        if not loaded:
-            loaded.append(PieceLattice.load(shared.value))
-        rows = []
-        for doc_id, text in zip(frame["doc_id"], frame["text"]):
-            ids, scores = loaded[0].best(text, paths)
-            rows.append((doc_id, ids, len(ids), scores, loaded[0].decode(ids.tolist()) == (text or "")))
-        return pd.DataFrame(rows, columns=["doc_id", "ids", "n_tokens", "path_scores", "exact"])
-
-    def run(frames):
-        for frame in frames:
-            for at in range(0, len(frame), 500):
-                yield from over_columns([frame.iloc[at: at + 500]], encode)
-
-    return documents.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, ids array<int>, n_tokens long, path_scores array<double>, exact boolean")
+
+    def run(batches):
+        lattice = PieceLattice.load(shared.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = part.column("text").to_pylist()
+                found = [lattice.encode(text, paths) for text in texts]
+                best = [x[0][1] for x in found]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part.column("doc_id"),
+                    "ids": _lists(best, _joined(best)),
+                    "n_tokens": pa.array([len(x) for x in best], pa.int64()),
+                    "path_scores": pa.array([[score for score, _ in x] for x in found], pa.list_(pa.float64())),
+                    "exact": pa.array([lattice.decode(x.tolist()) == (text or "") for x, text in zip(best, texts)]),
+                    "other_ids": _lists([x[1:] for x in found], _lists(
+                        others := [ids for x in found for _, ids in x[1:]], _joined(others)))})
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, ids array<int>, n_tokens long, path_scores array<double>, exact boolean, other_ids array<array<int>>")
+
+
+def _joined(parts: list[np.ndarray]) -> pa.Array:
+    return pa.array(np.concatenate([np.zeros(0, np.int32), *parts]))
+
+
+def _lists(parts: list, values: pa.Array) -> pa.Array:
+    """``values`` cut into lists as long as the parts."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), values)
 
 
 def read_model(tokenizer_dir: str | None = None) -> bytes:
