@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from pkgutil import get_data
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,15 @@ TEMPLATES = {
     "cc-by-nc": "licensed under [[a]] [[the]] cc by nc [[<<2>>]]",
     "gpl-notice": "licensed under the [[terms of the]] gnu [[lesser]] general public license [[version <<1>>]]",
     "mit": "[[released]] under the mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "bsd": "[[released]] under [[a]] [[the]] [[<<1>> clause]] [[new]] [[simplified]] [[modified]] bsd [[<<1>> clause]] license",
+    "isc": "[[released]] under the isc license",
+    "mpl-2.0": "subject to the terms of the mozilla public license [[v]] [[version]] 2 0",
+    "cc-by-sa": "licensed under [[a]] [[the]] cc by sa [[<<2>>]]",
     "copyright-notice": "copyright [[c]] <<8>> all rights reserved",
 }
+#: Licenses whose whole text is a template, each in a file of ``license_templates``.
+WHOLE_TEXTS = ("apache-2.0-text", "bsd-2-clause-text", "bsd-3-clause-text", "cc-by-sa-4.0-text", "gpl-2.0-text", "gpl-3.0-text",
+               "isc-text", "lgpl-2.1-text", "lgpl-3.0-text", "mit-text", "mpl-2.0-text")
 _SEPARATORS = bytes(32 if x < 48 or 58 <= x <= 96 or 123 <= x <= 127 else x for x in range(256))
 
 
@@ -43,7 +50,7 @@ class Automaton:
         self.free: list[list[int]] = [[]]
         self.any: list[int | None] = [None]
         opened = []
-        for token in re.findall(r"\[\[|\]\]|<<\d+>>|[^\s\[\]<>]+", template):
+        for token in re.split(r"(\[\[|\]\]|<<\d+>>)", template):
             state = len(self.words) - 1
             if token == "[[":
                 opened.append(state)
@@ -51,12 +58,12 @@ class Automaton:
                 self.free[opened.pop()].append(state)
             elif token.startswith("<<"):
                 slots = int(token[2:-2])
-                for _ in range(slots):
-                    self.any[-1] = self._add()
                 for earlier in range(state, state + slots):
+                    self.any[earlier] = self._add()
                     self.free[earlier].append(state + slots)
             else:
-                self.words[state] = (token.encode(), self._add())
+                for at, word in enumerate(license_words(token), state):
+                    self.words[at] = (word, self._add())
         self.first = {self.words[s][0] for s in self._closed({0}) if self.words[s]}
 
     def _add(self) -> int:
@@ -90,7 +97,10 @@ class Automaton:
 
 @cache
 def automata(kind: str) -> dict[str, Automaton]:
-    return {label: Automaton(x) for label, x in (((v, k) for k, v in PHRASES.items()) if kind == "phrases" else TEMPLATES.items())}
+    if kind == "phrases":
+        return {label: Automaton(phrase) for phrase, label in PHRASES.items()}
+    whole = {x: get_data(__package__, f"license_templates/{x}.txt").decode() for x in WHOLE_TEXTS}
+    return {label: Automaton(x) for label, x in (TEMPLATES | whole).items()}
 
 
 def scan(text: str | None) -> tuple[int, list[tuple[str, int, int]], list[tuple[str, int, int]]]:
