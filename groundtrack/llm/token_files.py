@@ -43,7 +43,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
         # A token is spelled with one character per byte.
         self._bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.vocabulary)])
