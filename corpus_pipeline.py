@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from groundtrack.llm.common import read_table, stored
 from groundtrack.llm.decontamination import find_passages
-from groundtrack.llm.language import UNDETERMINED, identify_language, learn_profiles
+from groundtrack.llm.language import LEAST_SCORE, identify_language, learn_profiles
 from groundtrack.llm.near_copies import link_near_copies
 from groundtrack.llm.segmentation import read_model, segment
 from groundtrack.llm.toxicity import THRESHOLD, labelled_documents, learn_toxicity, score_toxicity
@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the profiles tell; those without a letter go."""
-    return _without(docs, identify_language(docs, learn_profiles(docs)).where(F.col("lang_pred") == UNDETERMINED))
+    """Documents near enough to a learned language; other languages, gibberish and texts without a letter go."""
+    return _without(docs, identify_language(docs, learn_profiles(docs)).where(F.col("score") < LEAST_SCORE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
