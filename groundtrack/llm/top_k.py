@@ -70,17 +70,30 @@ def _scan(pairs: DataFrame, k: int, report: Callable, schema: str) -> DataFrame:
     return pairs.mapInPandas(run, schema)
 
 
+def _pairs(queries: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every block of queries beside every block of rows of equal width; each pair is one bounded task input.
+
+    Row blocks are dealt over salts and query blocks repeated for each, so that
+    the pairs spread over tasks even when Spark shuffles both sides.
+    """
+    spark = rows.sparkSession
+    salts = max(8, 2 * spark.sparkContext.defaultParallelism)
+    # Stored with the repeats, so that Spark knows their true size when it decides on a broadcast.
+    query_blocks = stored(_blocks(queries, "query_ids", "queries").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))), "top-k-queries")
+    row_blocks = stored(_blocks(rows, "row_ids", "rows").withColumn(
+        "salt", F.pmod(F.xxhash64("row_ids"), F.lit(salts)).cast("int")), "top-k-rows")
+    partitions = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return row_blocks.repartition(partitions).join(query_blocks, ["width", "salt"])
+
+
 def exact_top_k(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, id, score): the k rows of highest inner product per query, itself left out.
 
     Both sides hold (id, vector) with whole-number components. Only vectors of
     one length are compared. Queries with fewer than k rows get them all.
     """
-    # Blocks of queries meet blocks of rows by equal width; each pair is one bounded task input.
-    query_blocks = stored(_blocks(queries, "query_ids", "queries"), "top-k-queries")
-    row_blocks = stored(_blocks(rows, "row_ids", "rows"), "top-k-rows")
-    partitions = max(8, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    pairs = row_blocks.repartition(partitions).join(query_blocks, "width")
+    pairs = _pairs(queries, rows)
 
     def coarse(found: pd.DataFrame) -> pd.DataFrame:
         return found.assign(bin=found["score"] // 2**COARSE_BITS).groupby(["query_id", "bin"]).size().reset_index(name="n")
