@@ -2,7 +2,8 @@
 
 A directory indexed by the leading bits of a row's hash starts as one bucket.
 Only buckets above the byte limit split, on one more bit, until each fits.
-Every step works on sums per hash prefix; the texts themselves never move.
+Every step works on sums per hash prefix; the texts themselves move only when
+the shards are written.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtrack.llm.common import read_table, stored
+from groundtrack.session import fresh_dir
 
 SHARD_BYTES = 64 * 2**20
 #: Prefix bits added to the directory per pass over the rows still in oversized buckets.
@@ -23,16 +25,16 @@ def _prefix(value: Column, bits: int) -> Column:
 
 
 def assign_shards(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BYTES) -> DataFrame:
-    """(key, n_bytes, depth, shard): the bucket of each row, named by its hash prefix.
+    """The rows with n_bytes, depth, shard and shard_bytes: the bucket of each row, named by its hash prefix.
 
     Repeated rows are told apart by a stored row number, so that even one key
     with most of the data splits. A row larger than the limit gets a bucket
     of its own. Null sizes count as 0; an empty table has no shards.
     """
-    sized = rows.select(F.col(key), F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"),
+    sized = rows.select(F.struct(*[F.col(f"`{x}`") for x in rows.columns]).alias("content"), F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"),
                         F.monotonically_increasing_id().alias("row"))
     hashed = stored(sized, "shard-rows").withColumn(
-        "hash", F.shiftrightunsigned(F.xxhash64(key, "row"), 64 - HASH_BITS))
+        "hash", F.shiftrightunsigned(F.xxhash64(F.col("content")[key], "row"), 64 - HASH_BITS))
     leaves, active, depth = None, hashed, 0
     while depth < HASH_BITS:
         # Sums at the deepest prefix of this pass, rolled up to every depth in between.
@@ -58,11 +60,19 @@ def assign_shards(rows: DataFrame, key: str, size: Column, limit: int = SHARD_BY
     leaves = stored(leaves, "shard-directory")
     depths = [row[0] for row in leaves.select("depth").distinct().collect()]
     candidates = F.array(*[F.struct(F.lit(d).alias("depth"), _prefix(F.col("hash"), d).alias("shard")) for d in sorted(depths)])
-    return (hashed.select(key, "n_bytes", F.inline(candidates)) if depths else hashed.select(
-        key, "n_bytes", F.lit(0).alias("depth"), F.lit(0).cast("long").alias("shard"))).join(leaves, ["depth", "shard"]).select(
-        key, "n_bytes", "depth", "shard", "shard_bytes")
+    return (hashed.select("content", "n_bytes", F.inline(candidates)) if depths else hashed.select(
+        "content", "n_bytes", F.lit(0).alias("depth"), F.lit(0).cast("long").alias("shard"))).join(leaves, ["depth", "shard"]).select(
+        "content.*", "n_bytes", "depth", "shard", "shard_bytes")
+
+
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write the rows of ``assign_shards``, each shard as one file in a folder ``depth=.../shard=...``."""
+    assigned.repartition("depth", "shard").write.option("maxRecordsPerFile", 0).partitionBy("depth", "shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of every document, by the UTF-8 size of its text."""
-    return assign_shards(read_table(spark, tables_dir, "documents"), "doc_id", F.octet_length("text"))
+    """Write all documents into shards by the UTF-8 size of their texts, and list what each shard holds."""
+    assigned = assign_shards(read_table(spark, tables_dir, "documents"), "doc_id", F.octet_length("text"))
+    path = fresh_dir(spark, "document-shards")
+    write_shards(assigned, path)
+    return spark.read.schema(assigned.schema).parquet(path).select("doc_id", "n_bytes", "depth", "shard", "shard_bytes")
