@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from groundtrack.operators import catalog as cat
 from groundtrack.plans import maintenance, settings
 from groundtrack.session import fresh_dir, materialize, path_exists, use_utc
-from groundtrack.sources import documents, tables
+from groundtrack.sources import documents, position_table, tables
 
 CATALOG_VIEW = "analytics_satellites"
 POSITIONS_VIEW = "analytics_positions"
@@ -115,7 +115,7 @@ def publish_positions_view(spark: SparkSession, table_path: str, view: str = POS
         CREATE OR REPLACE TEMPORARY VIEW {view} AS
         SELECT name, norad_id, avg(altitude_km) AS avg_altitude_km, min(altitude_km) AS min_altitude_km,
                max(altitude_km) AS max_altitude_km, count(*) AS total_records, max(timestamp) AS last_seen
-        FROM parquet.`{table_path}`
+        FROM {position_table.current_rows_sql(table_path)}
         GROUP BY name, norad_id""")
     return spark.table(view)
 
@@ -153,11 +153,11 @@ def ensure_tables_job(spark: SparkSession, tables_dir: str, warehouse: str | Non
     warehouse = warehouse or fresh_dir(spark, "warehouse")
     catalog_path, positions_path = f"{warehouse}/catalog", f"{warehouse}/positions"
     tables.ensure_catalog_table(spark, catalog_path)
-    tables.ensure_position_table(spark, positions_path)
+    position_table.ensure(spark, positions_path)
     apply_loads(tables.read_catalog(spark, tables_dir), catalog_path)
-    tables.append_positions(tables.read_positions(spark, tables_dir), positions_path)
+    position_table.append(tables.read_positions(spark, tables_dir), positions_path)
     catalog_table = tables.ensure_catalog_table(spark, catalog_path)
-    position_table = tables.ensure_position_table(spark, positions_path)
+    position_table = position_table.ensure(spark, positions_path)
     per_day = catalog_table.groupBy(F.lit("catalog").alias("table_name"), F.col("fetch_date").alias("day")).count()
     per_event_day = position_table.groupBy(F.lit("positions").alias("table_name"), F.col("event_date").alias("day")).count()
     return per_day.unionByName(per_event_day).withColumnRenamed("count", "rows")
@@ -171,8 +171,8 @@ def register_views_job(spark: SparkSession, tables_dir: str, warehouse: str | No
     warehouse = warehouse or fresh_dir(spark, "warehouse")
     catalog_path, positions_path = f"{warehouse}/catalog", f"{warehouse}/positions"
     apply_loads(tables.read_catalog(spark, tables_dir), catalog_path)
-    tables.ensure_position_table(spark, positions_path)
-    tables.append_positions(tables.read_positions(spark, tables_dir), positions_path)
+    position_table.ensure(spark, positions_path)
+    position_table.append(tables.read_positions(spark, tables_dir), positions_path)
     publish_catalog_view(spark, catalog_path)
     return publish_positions_view(spark, positions_path)
 

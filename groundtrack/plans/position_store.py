@@ -1,18 +1,19 @@
-"""The stored position table: appends partitioned by UTC event day, and the
-24-hour retention rewrite."""
+"""The stored position table through its life: appends, continuous ingest,
+24-hour retention, merging of small files, and the statistics view over it."""
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtrack.operators.positions import retention_cutoff
-from groundtrack.session import delete_path, fresh_dir, list_dirs, make_dirs, rename_path, use_utc
-from groundtrack.sources import tables
+from groundtrack.plans.catalog_jobs import publish_positions_view
+from groundtrack.session import fresh_dir, make_dirs, path_exists, rename_path, use_utc
+from groundtrack.sources import position_table, tables, topics
+from groundtrack.streaming.ingest import start_ingest
 
 POSITIONS_APPEND_SQL = """
 SELECT name, norad_id, latitude, longitude, altitude_km, "timestamp",
@@ -26,60 +27,69 @@ def positions_append_job(spark: SparkSession, tables_dir: str, table_path: str |
     return the table as read back."""
     use_utc(spark)
     table_path = table_path or fresh_dir(spark, "positions")
-    tables.ensure_position_table(spark, table_path)
-    tables.append_positions(tables.read_positions(spark, tables_dir), table_path)
-    return tables.read_position_table(spark, table_path)
+    position_table.ensure(spark, table_path)
+    position_table.append(tables.read_positions(spark, tables_dir), table_path)
+    return position_table.read(spark, table_path)
 
 
 @dataclass(frozen=True)
 class RetentionResult:
-    """Row counts, the table that is left, and where the removed files went."""
+    """Row counts and the table that is left."""
 
     removed: int
     remaining: int
     table: DataFrame
-    expired_path: str
 
 
-def apply_retention(spark: SparkSession, table_path: str, as_of: dt.datetime | None = None) -> RetentionResult:
+def apply_retention(spark: SparkSession, table_path: str, as_of: dt.datetime | None = None,
+                    batch: tuple[str, int] | None = None) -> RetentionResult:
     """Keep only rows strictly newer than ``as_of`` - 24 h in the position table.
 
-    ``as_of`` is the current time if omitted. Days before the cutoff, and rows
-    without a time, leave the table as whole partitions. Of the cutoff's own day only
-    loads that hold expired rows are rewritten, each under its own name: the
-    survivors are written first and then take the old files' place. Ingest may
-    go on meanwhile. Removed files go to ``expired_path`` beside the table, for
-    the operator to delete once no reader needs them. Rerunning with the same
-    ``as_of`` changes nothing.
+    ``as_of`` is the current time if omitted. The table changes in one step,
+    while ingest may go on. ``position_table.free_storage`` then deletes the
+    files that no reader needs any more. ``batch`` marks the change as done.
     """
     use_utc(spark)
-    cutoff = retention_cutoff(as_of or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
-    day = f"event_date={cutoff.date()}"
-    stored = tables.read_position_loads(spark, table_path)
-    of_day = stored.where(F.col("event_date") == F.lit(cutoff.date()))
-    kept = F.col("timestamp") > F.lit(cutoff)
-    touched = of_day.groupBy("load").agg(F.count_if(~kept).alias("old")).where("old > 0").collect()
-    # Whole days are counted from file footers alone.
-    newer = stored.where(F.col("event_date") > F.lit(cutoff.date())).count()
-    remaining = newer + of_day.where(kept).count()
-    older = stored.where(F.col("event_date").isNull() | (F.col("event_date") < F.lit(cutoff.date()))).count()
-
-    run = uuid.uuid4().hex
-    expired, fresh = f"{table_path}.expired-{run}", f"{table_path}.writing-{run}"
-    if touched:
-        loads = [row["load"] for row in touched]
-        of_day.where(F.col("load").isin(loads) & kept).drop("event_date").write.partitionBy("load").parquet(fresh)
-        survivors = set(list_dirs(spark, fresh))
-        make_dirs(spark, f"{expired}/{day}")
-        for name in (f"load={load}" for load in loads):
-            rename_path(spark, f"{table_path}/{day}/{name}", f"{expired}/{day}/{name}")
-            if name in survivors:
-                rename_path(spark, f"{fresh}/{name}", f"{table_path}/{day}/{name}")
-        delete_path(spark, fresh)
-    make_dirs(spark, expired)
-    for name in list_dirs(spark, table_path):
-        # The partition of rows without a time has a name of underscores and capitals.
-        if name.startswith("event_date=") and (name < day or name.startswith("event_date=_")):
-            rename_path(spark, f"{table_path}/{name}", f"{expired}/{name}")
-    removed = older + sum(row["old"] for row in touched)
-    return RetentionResult(removed, remaining, tables.read_position_table(spark, table_path), expired)
+    removed, remaining = position_table.retain(spark, table_path, retention_cutoff(as_of or dt.datetime.now(dt.timezone.utc)), batch)
+    return RetentionResult(removed, remaining, position_table.read(spark, table_path))
+
+
+def position_table_run_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, work_dir: str | None = None) -> DataFrame:
+    """Take one position table through a day of upkeep and return what it holds then.
+
+    The stored history is appended, messages published up to ``as_of`` (the
+    current time if omitted) are ingested, retention removes what is older than
+    24 hours by then, ingest resumes with the later messages, and the small
+    files it left in past days are merged. ``work_dir`` keeps the table
+    (``positions``), the rejected messages (``rejects``), the ingest's progress
+    and the counts that retention reported (``retention``); the statistics view
+    follows the table throughout. A run that stopped at any point goes on where
+    it was when it is started again with the same ``work_dir`` and ``as_of``.
+    """
+    use_utc(spark)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    work_dir = work_dir or fresh_dir(spark, "position-table")
+    path, topic = f"{work_dir}/positions", f"{work_dir}/topic"
+    messages = tables.read_messages(spark, tables_dir)
+    published = F.coalesce(F.col("published_at") <= F.lit(as_of), F.lit(False))
+
+    def ingest(arrived: DataFrame, part: str) -> None:
+        if not path_exists(spark, f"{topic}/{part}"):
+            written = fresh_dir(spark, "messages")
+            arrived.write.parquet(written)
+            make_dirs(spark, topic)
+            rename_path(spark, written, f"{topic}/{part}")
+        start_ingest(topics.subscribe_messages(spark, f"{topic}/*"), path, f"{work_dir}/rejects", f"{work_dir}/checkpoint").awaitTermination()
+
+    position_table.ensure(spark, path)
+    publish_positions_view(spark, path)
+    position_table.append(tables.read_positions(spark, tables_dir), path, ("history", 0))
+    if "retention" not in position_table.read_version(spark, path).batches:
+        ingest(messages.where(published), "earlier")
+        result = apply_retention(spark, path, as_of, ("retention", 0))
+        spark.createDataFrame([(as_of, result.removed, result.remaining)], "as_of timestamp, removed long, remaining long").write.mode(
+            "overwrite").parquet(f"{work_dir}/retention")
+    ingest(messages.where(~published), "later")
+    position_table.merge_small_loads(spark, path, as_of.astimezone(dt.timezone.utc).date())
+    position_table.free_storage(spark, path)
+    return position_table.read(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from groundtrack.plans import settings
 from groundtrack.schemas import MESSAGE, POSITION_COLUMNS, REJECT
 from groundtrack.session import fresh_dir, use_utc
-from groundtrack.sources import tables, topics
+from groundtrack.sources import position_table, tables, topics
 from groundtrack.streaming import feed, ingest, live, snapshots
 
 
@@ -89,7 +89,7 @@ def stream_ingest_job(spark: SparkSession, tables_dir: str, max_files_per_trigge
                       work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or fresh_dir(spark, "ingest")
     run_ingest(spark, tables_dir, work_dir, max_files_per_trigger)
-    return tables.read_position_table(spark, f"{work_dir}/positions").select(*POSITION_COLUMNS)
+    return position_table.read(spark, f"{work_dir}/positions").select(*POSITION_COLUMNS)
 
 
 def stream_ingest_rejects_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,

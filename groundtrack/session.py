@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -70,6 +71,42 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """A whole small file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, data: bytes) -> bool:
+    """Create a small file whole or not at all; False if ``path`` exists already.
+
+    The data is written beside it first. Of several writers of one path, only
+    one succeeds on file systems whose rename is atomic.
+    """
+    folder, _, name = path.rpartition("/")
+    fs, draft = _fs(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(data)
+    stream.close()
+    context, jvm = spark.sparkContext, spark.sparkContext._jvm
+    options = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    no_overwrite = context._gateway.new_array(options, 1)
+    no_overwrite[0] = options.NONE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
+    try:
+        files.rename(draft, jvm.org.apache.hadoop.fs.Path(path), no_overwrite)
+        return True
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     fs.mkdirs(hpath)
@@ -88,6 +125,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def glob_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """Path and size in bytes of every file that matches ``pattern``."""
+    fs, hpath = _fs(spark, pattern)
+    return {s.getPath().toString(): s.getLen() for s in fs.globStatus(hpath) or []}
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and continue from the written copy.
 

@@ -7,8 +7,6 @@ column name, so Parquet filters and column pruning reach the scan.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,16 +73,6 @@ def ensure_catalog_table(spark: SparkSession, path: str) -> DataFrame:
     return ensure_table(spark, path, schemas.CATALOG_TABLE, "fetch_date")
 
 
-def ensure_position_table(spark: SparkSession, path: str) -> DataFrame:
-    ensure_table(spark, path, schemas.POSITION_TABLE, "event_date")
-    return read_position_table(spark, path)
-
-
-def with_event_date(positions: DataFrame) -> DataFrame:
-    """Add the UTC day of each position (null for a null time)."""
-    return positions.select(*schemas.POSITION_COLUMNS, F.to_date("timestamp").alias("event_date"))
-
-
 def write_load(rows: DataFrame, path: str, load: str, *partitions: str) -> None:
     """Write ``rows`` to the table at ``path`` as the load named ``load``.
 
@@ -100,24 +88,6 @@ def write_load(rows: DataFrame, path: str, load: str, *partitions: str) -> None:
     )
 
 
-def append_positions(positions: DataFrame, path: str, load: str | None = None) -> None:
-    """Append positions to the table partitioned by UTC event day; nothing
-    is merged, so re-appending the same rows duplicates them, unless under the
-    same ``load``. Rows are sorted by time inside each task (no shuffle), so
-    Parquet row-group statistics let time filters skip data."""
-    rows = with_event_date(positions).sortWithinPartitions("event_date", "timestamp")
-    write_load(rows, path, load or f"append-{uuid.uuid4().hex}", "event_date")
-
-
-def read_position_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_position_loads(spark, path).drop("load")
-
-
-def read_position_loads(spark: SparkSession, path: str) -> DataFrame:
-    """The position table with the name of each row's ``load``."""
-    return spark.read.schema(T.StructType(schemas.POSITION_TABLE.fields + [T.StructField("load", T.StringType())])).parquet(path)
-
-
 def read_catalog_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CATALOG_TABLE).parquet(path)
 
@@ -129,7 +99,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, max_fil
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_dir(spark, path):
+    if "*" in path or is_dir(spark, path):
         return reader.parquet(path)
     folder, _, file_name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", file_name).parquet(folder or ".")

@@ -12,7 +12,7 @@ from groundtrack.operators import catalog as cat
 from groundtrack.plans import catalog_jobs as cj
 from groundtrack.plans import maintenance
 from groundtrack.plans import position_store
-from groundtrack.sources import documents, tables
+from groundtrack.sources import documents, position_table, tables
 
 UTC = dt.timezone.utc
 
@@ -165,8 +165,8 @@ def test_log_trim_boundaries_and_failures(spark):
 def test_retention_rewrite_counts_and_rerun(spark, sf001):
     folder = tempfile.mkdtemp(prefix="retention-")
     path = f"{folder}/positions"
-    tables.ensure_position_table(spark, path)
-    tables.append_positions(tables.read_positions(spark, sf001), path)
+    position_table.ensure(spark, path)
+    position_table.append(tables.read_positions(spark, sf001), path)
     first = position_store.apply_retention(spark, path, dt.datetime(2026, 6, 17, tzinfo=UTC))
     assert first.removed + first.remaining == tables.read_positions(spark, sf001).count()
     assert first.table.count() == first.remaining

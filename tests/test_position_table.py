@@ -5,10 +5,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from groundtrack.plans import catalog_jobs, position_store
 from groundtrack.schemas import MESSAGE, POSITION
-from groundtrack.sources import tables, topics
+from groundtrack.sources import position_table, tables, topics
 from groundtrack.streaming import ingest, live, snapshots
+from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
 
@@ -46,10 +48,10 @@ def test_append_ingest_retention_and_restart_share_one_table(spark):
 
     def run_ingest():
         ingest.start_ingest(topics.subscribe_messages(spark, topic), table, f"{work}/rejects", f"{work}/cp").awaitTermination()
-        return _names(tables.read_position_table(spark, table))
+        return _names(position_table.read(spark, table))
 
-    tables.ensure_position_table(spark, table)
-    tables.append_positions(_positions(spark, ("old", 14, 0), ("early", 16, 1), ("late", 16, 13), ("timeless", None, 0)), table)
+    position_table.ensure(spark, table)
+    position_table.append(_positions(spark, ("old", 14, 0), ("early", 16, 1), ("late", 16, 13), ("timeless", None, 0)), table)
     view = catalog_jobs.publish_positions_view(spark, table)
     assert _names(view) == ["early", "late", "old", "timeless"]
 
@@ -101,3 +103,75 @@ def test_old_versions_go_once_enough_newer_ones_exist(spark):
     for batch_id in range(4):
         write(_positions(spark, ("a", 16, batch_id)), batch_id)
     assert [v.batch for v in snapshots.committed_versions(spark, out)] == [2, 3]
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_table_run_gives_the_same_rows_wherever_it_stops(spark, monkeypatch):
+    """The job is stopped before every single change of the table in turn and started again."""
+    work = tempfile.mkdtemp(prefix="run-")
+    as_of = dt.datetime(2026, 6, 16, 12, tzinfo=UTC)
+    _positions(spark, ("old", 14, 0), ("cut", 15, 12), ("kept", 15, 13), ("future", 18, 0), ("timeless", None, 0)).write.parquet(
+        f"{work}/sat_positions.parquet")
+    messages = f"{work}/position_messages.parquet"
+    _publish(spark, messages, 0, ("early", 15, 14), ("early-old", 15, 1), "no json")
+    spark.read.schema(MESSAGE).parquet(messages).withColumn("published_at", F.lit(as_of)).write.parquet(f"{work}/x/position_messages.parquet")
+    _publish(spark, f"{work}/x/position_messages.parquet", 10, ("late-old", 14, 5), ("late", 15, 14), ("late", 15, 14))
+    spark.read.parquet(f"{work}/sat_positions.parquet").write.parquet(f"{work}/x/sat_positions.parquet")
+    wanted = ["early", "future", "kept", "late", "late", "late-old"]
+    create, left = position_table.create_file, [0]
+
+    def stopping(*args):
+        left[0] -= 1
+        if left[0] == 0:
+            raise Stopped
+        return create(*args)
+
+    monkeypatch.setattr(position_table, "create_file", stopping)
+    for stop_at in range(1, 9):
+        run = f"{work}/stop-{stop_at}"
+        left[0] = stop_at
+        try:
+            position_store.position_table_run_job(spark, f"{work}/x", as_of, run)
+            stopped = False
+        except Exception as error:
+            assert "Stopped" in repr(error) + str(error)
+            stopped = True
+        left[0] = -1
+        if stopped:
+            position_store.position_table_run_job(spark, f"{work}/x", as_of, run)
+        table = position_table.read(spark, f"{run}/positions")
+        assert _names(table) == wanted, stop_at
+        assert _names(spark.table(catalog_jobs.POSITIONS_VIEW)) == sorted(set(wanted))
+        if not stopped:
+            break
+    assert stop_at == 7
+    assert tuple(spark.read.parquet(f"{run}/retention").first())[1:] == (4, 3)
+    assert spark.read.parquet(f"{run}/rejects").count() == 1
+    # Three loads of one past day became one, and only files of listed loads are left.
+    version = position_table.read_version(spark, f"{run}/positions")
+    assert sorted(map(str, version.loads.values())) == ["2026-06-14", "2026-06-15", "2026-06-18"]
+    stored = position_table.glob_sizes(spark, f"{run}/positions/data/event_date=*/load=*")
+    assert {x.rpartition("load=")[2] for x in stored} == {*version.loads, "columns"}
+
+
+def test_changes_of_two_writers(spark):
+    path = f"{tempfile.mkdtemp(prefix='writers-')}/positions"
+    assert position_table.ensure(spark, path).count() == 0
+    assert catalog_jobs.publish_positions_view(spark, path).count() == 0
+    position_table.append(_positions(spark, ("a", 15, 1)), path)
+    old = position_table.read_version(spark, path).loads
+    position_table.append(_positions(spark, ("b", 15, 2)), path, ("feed", 3))
+    position_table.append(_positions(spark, ("b", 15, 2)), path, ("feed", 3))
+    assert _names(position_table.read(spark, path)) == ["a", "b"]
+    assert position_table.merge_small_loads(spark, path, dt.date(2026, 6, 16)) == 2
+    # A change made from an older version does not bring rows back.
+    fresh = position_table.write_load(_positions(spark, ("c", 15, 3)), path)
+    with pytest.raises(position_table.LoadsReplaced):
+        position_table.commit(spark, path, fresh, old)
+    assert _names(position_table.read(spark, path)) == ["a", "b"]
+    assert position_table.free_storage(spark, path) == []
+    assert position_table.ensure(spark, path).count() == 2
+    assert not position_table.create_file(spark, f"{path}/versions/{0:012d}.json", b"taken")
