@@ -28,9 +28,9 @@ from groundtrack.llm.common import read_table, stored
 BLANK = "▁"
 #: Most id pairs whose document counts are sent to every task: 16 bytes each. Rarer pairs are looked up by a join.
 SHARED_PAIRS = 1_000_000
-_KNOWN_CHARACTERS = 4_000_000
+_KNOWN_CHARACTERS = 3_000_000
 _WORDS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-_BATCH = 500
+_BATCH = 200
 #: New words that are encoded in one go.
 _TOGETHER = 4000
 
