@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundtrack.plans import catalog_jobs, dashboard, message_jobs, orbit_jobs, position_store, stream_jobs
+from groundtrack.plans import catalog_jobs, dashboard, message_jobs, orbit_jobs, position_store, stream_jobs, track_jobs
 
-JOB_MODULES = (dashboard, catalog_jobs, position_store, message_jobs, orbit_jobs, stream_jobs)
+JOB_MODULES = (dashboard, catalog_jobs, position_store, message_jobs, orbit_jobs, stream_jobs, track_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

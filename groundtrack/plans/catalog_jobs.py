@@ -35,9 +35,9 @@ FROM catalog_loads
 """
 
 
-def catalog_ingest_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = settings.INGEST_AS_OF) -> DataFrame:
-    """Take every catalog row as one incoming load stamped with ``as_of``."""
-    return cat.catalog_ingest(_catalog(spark, tables_dir), as_of)
+def catalog_ingest_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Take every catalog row as one incoming load stamped with ``as_of``, the current time if omitted."""
+    return cat.catalog_ingest(_catalog(spark, tables_dir), as_of or dt.datetime.now(dt.timezone.utc))
 
 
 def apply_loads(loads: DataFrame, table_path: str) -> DataFrame:

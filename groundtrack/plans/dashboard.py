@@ -197,15 +197,17 @@ FROM sat_positions
 
 
 def retention_filter_job(
-    spark: SparkSession, tables_dir: str, as_of: dt.datetime = settings.MAINTENANCE_AS_OF
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None
 ) -> DataFrame:
-    return pos.retention_filter(_positions(spark, tables_dir), as_of)
+    """Positions of the 24 hours before ``as_of``, the current time if omitted."""
+    return pos.retention_filter(_positions(spark, tables_dir), as_of or dt.datetime.now(dt.timezone.utc))
 
 
 def retention_report_job(
-    spark: SparkSession, tables_dir: str, as_of: dt.datetime = settings.MAINTENANCE_AS_OF
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None
 ) -> DataFrame:
-    return pos.retention_report(_positions(spark, tables_dir), as_of)
+    """Rows that retention at ``as_of``, the current time if omitted, removes and keeps."""
+    return pos.retention_report(_positions(spark, tables_dir), as_of or dt.datetime.now(dt.timezone.utc))
 
 
 POSITION_RECORD_SQL = """

@@ -16,7 +16,7 @@ from groundtrack.plans import settings
 from groundtrack.schemas import MESSAGE, POSITION_COLUMNS, REJECT
 from groundtrack.session import fresh_dir, use_utc
 from groundtrack.sources import position_table, tables, topics
-from groundtrack.streaming import feed, ingest, live, snapshots
+from groundtrack.streaming import feed, ingest, latest, live, snapshots
 
 
 def _positions(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -65,12 +65,22 @@ def stream_tracked_objects_approx_job(spark: SparkSession, tables_dir: str, max_
     return snapshots.read_latest(spark, out, live.APPROX_STATE)
 
 
+def _latest(positions: DataFrame, work_dir: str | None) -> DataFrame:
+    spark = positions.sparkSession
+    checkpoint = f"{work_dir or fresh_dir(spark, 'live-latest')}/checkpoint"
+    latest.start_latest_positions(positions, checkpoint).awaitTermination()
+    return latest.read_latest_positions(spark, checkpoint)
+
+
 def stream_latest_positions_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
                                 work_dir: str | None = None) -> DataFrame:
-    positions = _positions(spark, tables_dir, max_files_per_trigger)
-    work_dir = work_dir or fresh_dir(spark, "live-latest")
-    live.start_latest_positions(positions, f"{work_dir}/state", f"{work_dir}/checkpoint").awaitTermination()
-    return snapshots.read_latest(spark, f"{work_dir}/state", live.LATEST)
+    return _latest(_positions(spark, tables_dir, max_files_per_trigger), work_dir)
+
+
+def stream_latest_positions_from_messages_job(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
+                                              work_dir: str | None = None) -> DataFrame:
+    """Latest positions straight from the topic's messages; rejected ones change nothing."""
+    return _latest(ingest.accepted_stream(_messages(spark, tables_dir, max_files_per_trigger)), work_dir)
 
 
 def _messages(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:

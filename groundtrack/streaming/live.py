@@ -8,9 +8,7 @@ row per task. No watermark is used: late and repeated rows count like any
 other. Means and rounding are derived from the state when a snapshot is
 read, never from averages of batch averages.
 
-Snapshots are committed per micro-batch (see ``snapshots``), and
-``latest_positions`` keeps a small versioned state table merged batch by
-batch with the same two-phase operator the batch dashboard uses.
+Snapshots are committed per micro-batch (see ``snapshots``).
 """
 
 from __future__ import annotations
@@ -194,42 +192,3 @@ def approx_state(positions: DataFrame) -> DataFrame:
     """A mergeable HyperLogLog++ sketch of names: repeats never change it and
     the batch split does not matter."""
     return positions.agg(F.approx_count_distinct("name", APPROX_RELATIVE_ERROR).alias("total_sats_approx"))
-
-
-# Latest positions ----------------------------------------------------------------
-
-LATEST = T.StructType([
-    T.StructField("name", T.StringType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("altitude_km", T.DoubleType()),
-    T.StructField("timestamp", T.TimestampType()),
-])
-
-
-def latest_merger(state_dir: str):
-    """``foreachBatch`` function: merge a batch into the held latest rows.
-
-    The held rows are the version this query committed last; a batch row older
-    than a name's held time never replaces it, a row tying it joins it.
-    """
-
-    def merge(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        rows = batch.select(*LATEST.fieldNames())
-        previous = snapshots.version_before(spark, state_dir, snapshots.query_id(batch), batch_id)
-        if previous is not None:
-            rows = rows.unionByName(spark.read.schema(LATEST).parquet(previous))
-        return pos.latest_positions(rows, store_newest=False)
-
-    return snapshots.snapshot_writer(state_dir, merge)
-
-
-def start_latest_positions(positions: DataFrame, state_dir: str, checkpoint: str, available_now: bool = True,
-                           interval: str = "10 seconds") -> StreamingQuery:
-    writer = (
-        positions.writeStream.outputMode("append")
-        .foreachBatch(latest_merger(state_dir))
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now, interval).start()

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import Row
@@ -10,14 +11,13 @@ from compare import assert_same_rows, rows_of_spark
 from groundtrack import schemas
 from groundtrack.operators import catalog as cat
 from groundtrack.plans import catalog_jobs as cj
-from groundtrack.plans import maintenance
-from groundtrack.plans import position_store
+from groundtrack.plans import maintenance, position_store, settings
 from groundtrack.sources import documents, position_table, tables
 
 UTC = dt.timezone.utc
 
 CASES = [
-    (cj.catalog_ingest_job, cj.CATALOG_INGEST_SQL),
+    (partial(cj.catalog_ingest_job, as_of=settings.INGEST_AS_OF), cj.CATALOG_INGEST_SQL),
     (cj.catalog_replace_day_job, cj.CATALOG_REPLACE_DAY_SQL),
     (cj.catalog_daily_load_job, cj.CATALOG_DAILY_LOAD_SQL),
     (cj.catalog_daily_stats_job, cj.CATALOG_DAILY_STATS_SQL),
@@ -32,7 +32,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "func", c[0]).__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, folder, job, sql):
     tables_dir = f"{data_root}/{folder}"

@@ -186,6 +186,16 @@ def test_text_that_only_resembles_a_message_is_rejected(spark):
         good: None,
         good + "xyz": "invalid_json",
         good + "," + good: "invalid_json",
+        good + "]": "invalid_json",
+        good + "]xyz": "invalid_json",
+        good + "]}": "invalid_json",
+        good + "],[" + good: "invalid_json",
+        good + "}": "invalid_json",
+        good[:-1] + ', "more": [1, "]"]}': None,
+        good.replace('"A"', '"A]"'): None,
+        good.replace('"A"', "5").replace("1.5", "NaN"): "bad_value",
+        good.replace('"A"', '"5"').replace("1.5", " NaN"): None,
+        good.replace("1.5", '"0x1p3"'): "bad_value",
         good.replace('"name"', "'name'"): "invalid_json",
         good.replace("1.5", '"1.5d"'): "bad_value",
         good.replace(":00\"", ":00\\n\""): "bad_timestamp",

@@ -9,7 +9,7 @@ import pytest
 from groundtrack.plans import catalog_jobs, position_store
 from groundtrack.schemas import MESSAGE, POSITION
 from groundtrack.sources import position_table, tables, topics
-from groundtrack.streaming import ingest, live, snapshots
+from groundtrack.streaming import ingest, latest, live, snapshots
 from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
@@ -88,13 +88,22 @@ def test_live_views_survive_a_crash_before_the_commit(spark):
     assert run() == [3]
 
 
-def test_new_checkpoint_over_an_old_folder_shows_new_rows(spark):
-    work = tempfile.mkdtemp(prefix="again-")
-    for hour in (12, 15):
-        _positions(spark, ("a", 16, hour)).write.mode("append").parquet(f"{work}/in")
-        live.start_latest_positions(live.position_stream(spark, f"{work}/in"), f"{work}/state", f"{work}/cp{hour}").awaitTermination()
-        latest = snapshots.read_latest(spark, f"{work}/state", live.LATEST).collect()
-        assert [r["timestamp"] for r in latest] == [dt.datetime(2026, 6, 16, hour)]
+def test_latest_positions_over_restarts_and_late_arrivals(spark):
+    """Ties join over batches, older positions that come later replace nothing, nulls and NaN stay apart."""
+    work = tempfile.mkdtemp(prefix="latest-")
+    noon, later = dt.datetime(2026, 6, 16, 12, tzinfo=UTC), dt.datetime(2026, 6, 16, 12, 0, 0, 1, tzinfo=UTC)
+    # Made-up positions, one list per delivery.
+    deliveries = [[("a", None, noon), ("b", 1.5, later), (None, 1.0, later), ("a", 1.0, None)], [("a", float("nan"), noon), ("b", 9.0, noon)],
+                  [("a", None, noon), ("A", 3.0, noon)], [("b", 0.1 + 0.2, later)]]
+    wanted = sorted([("a", None), ("a", "nan"), ("a", None), ("b", 1.5), ("A", 3.0), ("b", 0.1 + 0.2)], key=str)
+    assert latest.read_latest_positions(spark, f"{work}/cp").count() == 0
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame([(name, i, value, value, value, time) for name, value, time in rows], POSITION).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        latest.start_latest_positions(live.position_stream(spark, f"{work}/in"), f"{work}/cp").awaitTermination()
+        if i == 1:
+            _forget_last_commit(f"{work}/cp")
+    found = latest.read_latest_positions(spark, f"{work}/cp").collect()
+    assert sorted(((x["name"], "nan" if x["latitude"] != x["latitude"] else x["latitude"]) for x in found), key=str) == wanted
 
 
 def test_old_versions_go_once_enough_newer_ones_exist(spark):

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+from functools import partial
 
 import pytest
 from pyspark.sql import Row
@@ -8,6 +9,7 @@ from compare import assert_same_rows
 from groundtrack import schemas
 from groundtrack.operators import positions as pos
 from groundtrack.plans import dashboard as d
+from groundtrack.plans import settings
 
 UTC = dt.timezone.utc
 
@@ -21,8 +23,8 @@ CASES = [
     (d.dashboard_kpis_job, d.DASHBOARD_KPIS_SQL),
     (d.object_report_job, d.OBJECT_REPORT_SQL),
     (d.latitude_histogram_job, d.LATITUDE_HISTOGRAM_SQL),
-    (d.retention_filter_job, d.RETENTION_FILTER_SQL),
-    (d.retention_report_job, d.RETENTION_REPORT_SQL),
+    (partial(d.retention_filter_job, as_of=settings.MAINTENANCE_AS_OF), d.RETENTION_FILTER_SQL),
+    (partial(d.retention_report_job, as_of=settings.MAINTENANCE_AS_OF), d.RETENTION_REPORT_SQL),
     (d.position_record_job, d.POSITION_RECORD_SQL),
     (d.scan_positions_job, d.SCAN_POSITIONS_SQL),
     (d.latest_position_trails_job, d.LATEST_POSITION_TRAILS_SQL),
@@ -30,7 +32,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,sql", CASES, ids=[getattr(c[0], "func", c[0]).__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, folder, job, sql):
     tables_dir = f"{data_root}/{folder}"

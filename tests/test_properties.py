@@ -10,6 +10,7 @@ from groundtrack import schemas
 from groundtrack.operators import messages as msg
 from groundtrack.operators import positions as pos
 from groundtrack.plans import dashboard, message_jobs, orbit_jobs
+from groundtrack.plans.settings import MAINTENANCE_AS_OF
 
 UTC = dt.timezone.utc
 
@@ -93,7 +94,7 @@ def _scan_lines(df):
 
 
 def test_filters_reach_the_scan_and_columns_are_pruned(spark, sf001):
-    retained = _scan_lines(dashboard.retention_filter_job(spark, sf001))
+    retained = _scan_lines(dashboard.retention_filter_job(spark, sf001, MAINTENANCE_AS_OF))
     assert retained and all("PushedFilters: [IsNotNull(timestamp), GreaterThan(timestamp," in line for line in retained)
     scanned = _scan_lines(dashboard.scan_positions_job(spark, sf001))
     assert scanned and all("ReadSchema: struct<name:string,latitude:double,timestamp:timestamp>" in line for line in scanned)

@@ -9,7 +9,7 @@ from groundtrack.operators import messages as msg
 from groundtrack.operators import positions as pos
 from groundtrack.plans import dashboard, message_jobs, stream_jobs
 from groundtrack.sources import tables
-from groundtrack.streaming import live, snapshots
+from groundtrack.streaming import latest, live, snapshots
 
 UTC = dt.timezone.utc
 
@@ -49,6 +49,12 @@ def test_latest_positions_stream_equals_batch(spark, sf001):
     _same_rows(stream_jobs.stream_latest_positions_job(spark, sf001), dashboard.latest_positions_job(spark, sf001))
 
 
+def test_latest_positions_from_messages_equal_batch(spark, sf001, odd):
+    for tables_dir in (sf001, odd):
+        decoded = msg.message_decode(tables.read_messages(spark, tables_dir))
+        _same_rows(stream_jobs.stream_latest_positions_from_messages_job(spark, tables_dir), pos.latest_positions(decoded))
+
+
 def test_approx_distinct_within_five_percent(spark, sf001):
     approx = stream_jobs.stream_tracked_objects_approx_job(spark, sf001).first().total_sats_approx
     exact = dashboard.kpi_tracked_objects_job(spark, sf001).first().total_sats
@@ -72,8 +78,8 @@ def test_micro_batches_and_restart_equal_batch(spark, split_positions):
 def test_latest_positions_across_batches_keeps_ties(spark, split_positions):
     source, path = split_positions
     work = tempfile.mkdtemp(prefix="latest-")
-    live.start_latest_positions(live.position_stream(spark, path, 1), f"{work}/state", f"{work}/cp").awaitTermination()
-    _same_rows(snapshots.read_latest(spark, f"{work}/state", live.LATEST), pos.latest_positions(source))
+    latest.start_latest_positions(live.position_stream(spark, path, 1), f"{work}/cp").awaitTermination()
+    _same_rows(latest.read_latest_positions(spark, f"{work}/cp"), pos.latest_positions(source))
 
 
 def test_report_and_histogram_over_micro_batches(spark, split_positions):
