@@ -127,14 +127,27 @@ def stream_position_feed_job(spark: SparkSession, tables_dir: str, ticks: int =
     return topics.read_message_text(spark, f"{work_dir}/topic")
 
 
-def positions_subscribe_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Subscribe to the message topic from its latest offset, deliver what
-    arrives until now into a sink, and return the delivered messages. Over a
-    topic that receives nothing new during the run, that is no message."""
+#: For a subscriber that joined at 2026-06-16 12:00 UTC.
+POSITIONS_SUBSCRIBE_SQL = """
+SELECT m.topic_partition, m.msg_offset, m.published_at, m.value
+FROM position_messages m LEFT JOIN (
+  SELECT topic_partition, max(msg_offset) AS start_offset FROM position_messages
+  WHERE published_at <= TIMESTAMPTZ '2026-06-16 12:00:00+00' GROUP BY topic_partition
+) s ON m.topic_partition = s.topic_partition
+WHERE start_offset IS NULL OR m.msg_offset > start_offset
+"""
+
+
+def positions_subscribe_job(spark: SparkSession, tables_dir: str, joined_at: dt.datetime | None = None,
+                            work_dir: str | None = None) -> DataFrame:
+    """Subscribe to the message topic and return what was delivered until now:
+    all messages after the latest offset at ``joined_at``. Without it the
+    subscriber joins now, and a quiet topic delivers nothing. Running it again
+    with the same ``work_dir`` adds what arrived since."""
     use_utc(spark)
     work_dir = work_dir or fresh_dir(spark, "subscription")
     path = tables.table_path(tables_dir, tables.MESSAGES_TABLE)
-    fresh = topics.subscribe_from_latest(spark, path, f"{work_dir}/start_offsets")
+    fresh = topics.subscribe_from_latest(spark, path, f"{work_dir}/start_offsets", joined_at=joined_at)
     (
         fresh.writeStream.format("parquet")
         .option("path", f"{work_dir}/delivered")

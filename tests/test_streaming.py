@@ -4,12 +4,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import rows_of_spark
+from compare import assert_same_rows, rows_of_spark
 from groundtrack.operators import messages as msg
 from groundtrack.operators import positions as pos
 from groundtrack.plans import dashboard, message_jobs, stream_jobs
-from groundtrack.sources import tables
-from groundtrack.streaming import latest, live, snapshots
+from groundtrack.sources import tables, topics
+from groundtrack.streaming import feed, latest, live, snapshots
 
 UTC = dt.timezone.utc
 
@@ -125,8 +125,6 @@ def test_subscription_starts_at_latest_offset(spark, sf001):
     folder = tempfile.mkdtemp(prefix="topic-")
     stored = tables.read_messages(spark, sf001)
     stored.where("msg_offset % 2 = 0").write.parquet(f"{folder}/topic")
-    from groundtrack.sources import topics
-
     stream = topics.subscribe_from_latest(spark, f"{folder}/topic", f"{folder}/start")
     received = []
     query = stream.writeStream.foreachBatch(lambda df, _id: received.extend(df.collect())).trigger(
@@ -156,5 +154,27 @@ def test_subscription_starts_at_latest_offset(spark, sf001):
     assert [(r.topic_partition, r.msg_offset) for r in received] == [(0, latest + 1000), (1, latest + 2000)]
 
 
+def test_feed_makes_up_for_pauses(spark, sf001):
+    """Five runs at made-up times: one tick due, a short pause, two longer than a batch may hold, and nothing new."""
+    folder, start = tempfile.mkdtemp(prefix="feed-"), dt.datetime(2026, 6, 16, tzinfo=UTC)
+    sets = tables.read_tle_sets(spark, sf001)
+    sent = []
+    for seconds in (5, 29, 95, 95, 99):
+        feed.start_feed(spark, sets, feed.to_folder(f"{folder}/topic"), f"{folder}/cp", start, ticks_per_batch=4,
+                        clock=lambda now=start + dt.timedelta(seconds=seconds): now, once=True).awaitTermination()
+        times = topics.read_message_text(spark, f"{folder}/topic").selectExpr("get_json_object(value, '$.timestamp') AS t").groupBy("t").count().collect()
+        assert len({x["count"] for x in times}) == 1
+        sent.append(sorted(int(x["t"][17:19]) + 60 * int(x["t"][14:16]) for x in times))
+    assert sent == [[0], [0, 10, 20], list(range(0, 70, 10)), list(range(0, 100, 10)), list(range(0, 100, 10))]
+
+
+def test_subscriber_gets_all_later_messages_once(spark, sf001, odd):
+    work, joined_at = tempfile.mkdtemp(prefix="subscriber-"), dt.datetime(2026, 6, 16, 12, tzinfo=UTC)
+    for tables_dir in (sf001, odd):
+        assert_same_rows(stream_jobs.positions_subscribe_job(spark, tables_dir, joined_at), tables_dir, stream_jobs.POSITIONS_SUBSCRIBE_SQL)
+    first = stream_jobs.positions_subscribe_job(spark, sf001, joined_at, f"{work}/run").count()
+    assert stream_jobs.positions_subscribe_job(spark, sf001, joined_at, f"{work}/run").count() == first > 0
+
+
 def test_subscribe_job_over_a_quiet_topic_delivers_nothing(spark, sf001):
     assert stream_jobs.positions_subscribe_job(spark, sf001).count() == 0
