@@ -50,8 +50,11 @@ def apply_retention(spark: SparkSession, table_path: str, as_of: dt.datetime | N
     files that no reader needs any more. ``batch`` marks the change as done.
     """
     use_utc(spark)
-    removed, remaining = position_table.retain(spark, table_path, retention_cutoff(as_of or dt.datetime.now(dt.timezone.utc)), batch)
-    return RetentionResult(removed, remaining, position_table.read(spark, table_path))
+    left, came = position_table.retain(spark, table_path, retention_cutoff(as_of or dt.datetime.now(dt.timezone.utc)), batch)
+    # Whole loads are counted from file footers alone.
+    removed = position_table.read_loads(spark, table_path, left).count() - position_table.read_loads(spark, table_path, came).count()
+    table = position_table.read(spark, table_path)
+    return RetentionResult(removed, table.count(), table)
 
 
 def position_table_run_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, work_dir: str | None = None) -> DataFrame:
