@@ -17,9 +17,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundtrack.plans import catalog_jobs, dashboard, dashboard_upkeep, message_jobs, orbit_jobs, position_store, stream_jobs, track_jobs
+from groundtrack.plans import (
+    catalog_jobs, dashboard, dashboard_upkeep, encounter_jobs, message_jobs, orbit_jobs, position_store, stream_jobs, track_jobs)
 
-JOB_MODULES = (dashboard, dashboard_upkeep, catalog_jobs, position_store, message_jobs, orbit_jobs, stream_jobs, track_jobs)
+JOB_MODULES = (dashboard, dashboard_upkeep, catalog_jobs, position_store, message_jobs, orbit_jobs, stream_jobs, track_jobs, encounter_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
