@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 #: French and Spanish documents score 0.41 or more; other languages and random letters score 0.36 or less.
 LEAST_SCORE = 0.38
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_LETTER = re.compile("[A-Za-z]")
 
 
 def ngram_profile(texts: list[str], size: int = PROFILE_SIZE) -> np.ndarray:
@@ -56,7 +57,8 @@ class RankProfiles:
             self.ranks[np.searchsorted(self.grams, profiles[language]), column] = np.arange(len(profiles[language]))
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        own = ngram_profile([text]) if text else np.zeros(0, np.int64)
+        # Some numbers and signs pass as word characters, but only letters have a language.
+        own = ngram_profile([text]) if text and (_LETTER.search(text) or any(map(str.isalpha, text))) else np.zeros(0, np.int64)
         if not len(own) or not self.languages:
             return UNDETERMINED, 0.0
         at = np.searchsorted(self.grams, own)
@@ -69,15 +71,17 @@ class RankProfiles:
 def learn_profiles(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> RankProfiles:
     """One profile per value of ``lang`` from up to ``per_language`` documents each.
 
-    Null languages and texts are left out. The chosen documents depend only on their ids.
+    Null languages and texts are left out. The chosen documents depend only on
+    their ids; they are chosen first, so that no other text moves.
     """
-    usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    languages = sorted(row[0] for row in usable.select("lang").distinct().collect())
-    return RankProfiles({
-        language: ngram_profile([row[0] for row in sample_by_hash(usable.where(F.col("lang") == language), "doc_id", per_language)
-                                 .select("text").collect()])
-        for language in languages
-    })
+    usable = labelled.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang", "text")
+    ids = usable.select("doc_id", "lang")
+    texts: dict[str, list[str]] = {}
+    for language in sorted(row[0] for row in ids.select("lang").distinct().collect()):
+        chosen = sample_by_hash(ids.where(F.col("lang") == language), "doc_id", per_language).distinct()
+        # At most ``per_language`` ids.
+        texts[language] = [row["text"] for row in usable.join(F.broadcast(chosen), ["doc_id", "lang"]).orderBy("doc_id", "text").select("text").collect()]
+    return RankProfiles({language: ngram_profile(x) for language, x in texts.items()})
 
 
 def identify_language(documents: DataFrame, profiles: RankProfiles) -> DataFrame:
