@@ -13,6 +13,7 @@ where that costs least: only those are searched.
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from array import array
@@ -26,6 +27,8 @@ from groundtrack.llm.common import read_table
 
 BLANK = "▁"
 PATHS = 2
+#: How much flatter than by Zipf's plain law the most frequent pieces are spread.
+RANK_SHIFT = 100
 #: Characters of the words whose best path is remembered.
 _KNOWN_CHARACTERS = 4_000_000
 #: Ways to split a text into words, finest first.
@@ -57,12 +60,20 @@ class PieceLattice:
 
     @classmethod
     def load(cls, model: bytes) -> PieceLattice:
+        """The lattice of a SentencePiece model.
+
+        Unigram models score pieces by their log probability. BPE models only
+        number them by merge, the most frequent first; by the law of Zipf and
+        Mandelbrot the log probability of number r is about -log(r + shift).
+        """
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
         ids = range(sp.get_piece_size())
-        return cls({sp.id_to_piece(i): (i, sp.get_score(i)) for i in ids
-                    if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))},
+        scores = {i: sp.get_score(i) for i in ids if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
+        if all(x <= 0 and x == int(x) for x in scores.values()):
+            scores = {i: -math.log(RANK_SHIFT - x) for i, x in scores.items()}
+        return cls({sp.id_to_piece(i): (i, x) for i, x in scores.items()},
                    {int(sp.id_to_piece(i)[1:-1], 16): i for i in ids if sp.is_byte(i)}, sp.unk_id())
 
     def best_path(self, word: str) -> tuple[bytes, float, float]:
