@@ -74,6 +74,7 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.items = [x for x in items if len(x[1]) >= Q]
+        self.short = [x for x in items if 0 < len(x[1]) < Q]
         grams = [qgrams(x[1]) for x in self.items]
         item = np.repeat(np.arange(len(grams)), [len(x) for x in grams])
         place = np.concatenate([np.arange(len(x)) for x in grams] or [np.zeros(0, np.int64)])
@@ -91,6 +92,12 @@ class PassageIndex:
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item_id, edits, first, end) of each item found, places in the plain text."""
         data = plain(text)
+        # Items without a q-gram must stand there unchanged, as whole words.
+        padded = b" " + data + b" "
+        places = ((item, len(passage), padded.find(b" " + passage + b" ")) for item, passage in self.short)
+        return [(item, 0, at, at + size) for item, size, at in places if at >= 0] + self._search(data)
+
+    def _search(self, data: bytes) -> list[tuple[int, int, int, int]]:
         grams = qgrams(data)
         at = np.flatnonzero(self.present[_slot(grams)])
         low, high = np.searchsorted(self.grams, grams[at], "left"), np.searchsorted(self.grams, grams[at], "right")
@@ -122,8 +129,8 @@ class PassageIndex:
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, first, end): benchmark items that stand in a document, at their best place.
 
-    Null and empty texts hold nothing. Items under eight characters are not
-    searched: any text would hold them by chance.
+    Null and empty texts hold nothing. Items under eight characters count only
+    where they stand unchanged, as whole words.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
