@@ -28,8 +28,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents near enough to a learned language; other languages, gibberish and texts without a letter go."""
-    return _without(docs, identify_language(docs, learn_profiles(docs)).where(F.col("score") < LEAST_SCORE))
+    """Documents near enough to a learned language; other languages, gibberish and texts without a letter go.
+
+    Where no document names its language, nothing can be learned and all stay.
+    """
+    profiles = learn_profiles(docs)
+    return _without(docs, identify_language(docs, profiles).where(F.col("score") < LEAST_SCORE)) if profiles.languages else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
