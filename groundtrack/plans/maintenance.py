@@ -18,7 +18,6 @@ from groundtrack.functions.timefmt import iso_offset, parse_iso
 from groundtrack.operators import catalog as cat
 from groundtrack.operators.positions import retention_cutoff
 from groundtrack.sources import documents
-from groundtrack.session import path_exists
 
 
 class UnparseableTimeError(ValueError):
@@ -63,7 +62,7 @@ def trim_position_log(spark: SparkSession, log_path: str, as_of: dt.datetime) ->
     new folder and swapped in only after that write succeeded. A missing log
     is a no-op.
     """
-    if not path_exists(spark, log_path):
+    if not documents.exists(spark, log_path):
         return TrimResult(0, 0, None)
     log = documents.read_position_log(spark, log_path)
     instant = parse_iso(F.col("timestamp"))

@@ -17,20 +17,30 @@ from groundtrack import schemas
 from groundtrack.session import path_exists, rename_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a document at ``path``. One that a stopped job had just moved aside is put back first."""
+    if not path_exists(spark, path) and path_exists(spark, f"{path}.previous"):
+        rename_path(spark, f"{path}.previous", path)
+    return path_exists(spark, path)
+
+
 def swap_in(spark: SparkSession, new_path: str, path: str) -> str | None:
     """Move ``new_path`` to ``path``. An existing version is moved aside
     (``<path>.replaced-<id>``) rather than deleted; its name is returned."""
-    previous = None
-    if path_exists(spark, path):
-        previous = f"{path}.replaced-{uuid.uuid4().hex}"
-        rename_path(spark, path, previous)
+    aside = f"{path}.replaced-{uuid.uuid4().hex}"
+    if not exists(spark, path):
+        rename_path(spark, new_path, path)
+        return None
+    if path_exists(spark, f"{path}.previous"):
+        # Left by a job that stopped after its new version was in place.
+        rename_path(spark, f"{path}.previous", f"{aside}-earlier")
+    rename_path(spark, path, f"{path}.previous")
     try:
         rename_path(spark, new_path, path)
-    except Exception:
-        if previous is not None:
-            rename_path(spark, previous, path)
-        raise
-    return previous
+    finally:
+        exists(spark, path)
+    rename_path(spark, f"{path}.previous", aside)
+    return aside
 
 
 def replace_json(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -49,7 +59,7 @@ def write_staging(envelopes: DataFrame, path: str) -> None:
 def read_staging(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Staging envelopes, one row per JSON line (or per document with
     ``multi_line``). Raises FileNotFoundError for a missing document."""
-    if not path_exists(spark, path):
+    if not exists(spark, path):
         raise FileNotFoundError(f"staging document {path} is missing")
     return spark.read.schema(schemas.STAGING_ENVELOPE).option("multiLine", multi_line).json(path)
 

@@ -162,6 +162,30 @@ def test_log_trim_boundaries_and_failures(spark):
     assert not [n for n in os.listdir(folder) if n.startswith("bad.")]
 
 
+def test_position_log_survives_a_stop_at_any_rename(spark, monkeypatch):
+    rename, as_of = documents.rename_path, dt.datetime(2026, 6, 17, tzinfo=UTC)
+    for stop_at in range(1, 5):
+        log = f"{tempfile.mkdtemp(prefix='stopped-')}/log"
+        documents.write_position_log(_log(spark, ["2026-06-15T00:00:00+00:00", "2026-06-16T12:00:00+00:00"]), log)
+        calls = []
+
+        def stopping(*args):
+            calls.append(args)
+            if len(calls) >= stop_at:
+                raise KeyboardInterrupt
+            rename(*args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(documents, "rename_path", stopping)
+            try:
+                maintenance.trim_position_log(spark, log, as_of)
+            except KeyboardInterrupt:
+                pass
+        for _ in range(2):
+            assert maintenance.trim_position_log(spark, log, as_of).remaining == 1
+    assert len(calls) == 3
+
+
 def test_retention_rewrite_counts_and_rerun(spark, sf001):
     folder = tempfile.mkdtemp(prefix="retention-")
     path = f"{folder}/positions"
