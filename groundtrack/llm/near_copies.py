@@ -85,62 +85,97 @@ def divide_skip(query: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     return found
 
 
-def _sets(documents: DataFrame, size: int, grams: bool) -> DataFrame:
-    """The other columns of each row with its set's size and hash, and on request the set itself."""
-    schema = ", ".join(f"{c} long" for c in [x for x in documents.columns if x != "text"] + ["n", "node"]) + ", grams binary" * grams
+def _distinct_sets(frames, size: int):
+    """(rows, sets, nodes, fresh) per 1,000 rows; ``fresh`` numbers the rows whose set this task meets first."""
+    known: dict[bytes, int] = {}
+    seen: set[int] = set()
+    for frame in frames:
+        for at in range(0, len(frame), 1000):
+            part = frame.iloc[at: at + 1000]
+            sets = [shingle_set(blank_words(x), size, known) for x in part["text"]]
+            nodes = [xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in sets]
+            fresh = []
+            for i, node in enumerate(nodes):
+                if node not in seen and len(sets[i]):
+                    seen.add(node)
+                    fresh.append(i)
+            yield part, sets, nodes, fresh
+
+
+def _measured(texts: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n, node) per row: its set's size and hash. Rows with a ``piece`` hold each task's n-gram counts instead."""
+    slots, pieces = 1 << SKETCH_BITS, 64
 
     def run(frames):
-        known: dict[bytes, int] = {}
-        for frame in frames:
-            for at in range(0, len(frame), 1000):
-                part = frame.iloc[at: at + 1000]
-                sets = [shingle_set(blank_words(x), size, known) for x in part["text"]]
-                found = part.drop(columns="text").assign(
-                    n=[len(x) for x in sets], node=[xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in sets])
-                yield found.assign(grams=[x.tobytes() for x in sets]) if grams else found
+        total = np.zeros(slots, np.int64)
+        for part, sets, nodes, fresh in _distinct_sets(frames, size):
+            if fresh:
+                total += np.bincount(np.concatenate([sets[i] for i in fresh]) & (slots - 1), minlength=slots)
+            yield pd.DataFrame({"doc_id": part["doc_id"].array, "n": [len(x) for x in sets], "node": nodes, "piece": None, "counts": None})
+        yield pd.DataFrame({"doc_id": None, "n": None, "node": None, "piece": range(pieces), "counts": [x.tobytes() for x in total.reshape(pieces, -1)]})
 
-    return documents.mapInPandas(run, schema)
+    return texts.mapInPandas(run, "doc_id long, n long, node long, piece int, counts binary")
 
 
-def _frequencies(nodes: DataFrame) -> np.ndarray:
-    """How often n-grams of each hash slot occur, over all nodes."""
-    slots, pieces = 1 << SKETCH_BITS, 64
-
-    def count(frames):
-        total = np.zeros(slots, np.int64)
-        for frame in frames:
-            for grams in frame["grams"]:
-                np.add.at(total, np.frombuffer(grams, np.int64) & (slots - 1), 1)
-        yield pd.DataFrame({"piece": range(pieces), "counts": [x.tobytes() for x in total.reshape(pieces, -1)]})
-
+def _frequencies(measured: DataFrame) -> np.ndarray:
+    """How often n-grams of each hash slot occur, over the distinct sets of each task."""
     def add(key, frame):
         return pd.DataFrame({"piece": [key[0]], "counts": [sum(np.frombuffer(x, np.int64) for x in frame["counts"]).tobytes()]})
 
-    schema = "piece int, counts binary"
-    rows = nodes.select("grams").mapInPandas(count, schema).groupBy("piece").applyInPandas(add, schema).collect()
-    return np.concatenate([np.frombuffer(row["counts"], np.int64) for row in sorted(rows)] or [np.zeros(slots, np.int64)])
+    rows = measured.where("piece is not null").select("piece", "counts").groupBy("piece").applyInPandas(add, "piece int, counts binary").collect()
+    return np.concatenate([np.frombuffer(row["counts"], np.int64) for row in sorted(rows)] or [np.zeros(1 << SKETCH_BITS, np.int64)])
 
 
-def _rarest(nodes: DataFrame, percent: int) -> DataFrame:
+def _rarest(texts: DataFrame, size: int, percent: int, frequencies: np.ndarray) -> DataFrame:
     """(gram, node): the n-grams of which linked sets share at least the smaller ``least_shared``.
 
     In one common order, the k-th n-gram that two linked sets share has all the
-    others they share behind it, which bounds its place in both.
+    others they share behind it, which bounds its place in both. Copies of a
+    text that lie in different tasks repeat its rows.
     """
-    shared = nodes.sparkSession.sparkContext.broadcast(_frequencies(nodes))
+    shared = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(frames):
         mask = (1 << SKETCH_BITS) - 1
-        for frame in frames:
+        for _, sets, nodes, fresh in _distinct_sets(frames, size):
             chosen = []
-            for grams in frame["grams"]:
-                grams = np.frombuffer(grams, np.int64)
+            for i in fresh:
+                grams = sets[i]
                 keep = len(grams) + (-percent * len(grams) // 100) + least_shared(len(grams), percent)
                 chosen.append(grams[np.lexsort((grams, shared.value[grams & mask]))[:keep]])
             yield pd.DataFrame({"gram": np.concatenate(chosen or [np.zeros(0, np.int64)]),
-                                "node": np.repeat(frame["node"].to_numpy(), [len(x) for x in chosen])})
+                                "node": np.repeat(np.array([nodes[i] for i in fresh], np.int64), [len(x) for x in chosen])})
+
+    return texts.select("text").mapInPandas(run, "gram long, node long")
+
+
+def _meeting(rarest: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(node, gram, n, copies): rare n-grams on lists of several nodes, of nodes that have enough of them to link."""
+    lists = rarest.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("gram")
+    shared = stored(rarest.join(lists, "gram").distinct(), "shared-grams")
+    # A partner's set may be smaller, and then fewer shared n-grams do.
+    smallest = F.ceil(F.col("n") * percent / 100)
+    able = shared.groupBy("node").count().join(nodes, "node").where(F.col("count") >= _least(smallest, percent))
+    return shared.join(able.select("node", "n", "copies"), "node")
 
-    return nodes.select("node", "grams").mapInPandas(run, "gram long, node long")
+
+def _sets_of(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(node, grams) of the wanted nodes, built anew from the text of one document each."""
+    chosen = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first"))).select("text", "expected")
+
+    def run(frames):
+        for part, sets, nodes, fresh in _distinct_sets(frames, size):
+            expected = part["expected"].to_list()
+            # A repeated id can bring a text of another node.
+            own = [i for i in fresh if nodes[i] == expected[i]]
+            yield pd.DataFrame({"node": pd.Series([nodes[i] for i in own], dtype="int64"), "grams": [sets[i].tobytes() for i in own]})
+
+    return chosen.mapInPandas(run, "node long, grams binary")
+
+
+def _least(n, percent: int):
+    """``least_shared`` as a column."""
+    return F.least(F.ceil(n * percent / 100), 1 + F.floor(n / 20))
 
 
 def _enough(pairs: DataFrame, percent: int) -> DataFrame:
@@ -148,12 +183,9 @@ def _enough(pairs: DataFrame, percent: int) -> DataFrame:
 
     Sets whose sizes differ more than the threshold allows cannot link.
     """
-    def least(n):
-        return F.least(F.ceil(F.col(n) * percent / 100), 1 + F.floor(F.col(n) / 20))
-
     alike = (F.col("a_n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("a_n") * percent)
     return pairs.where(alike).groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("shared")).where(
-        F.col("shared") >= F.least(least("a_n"), least("b_n"))).select("a", "b", "shared")
+        F.col("shared") >= F.least(_least(F.col("a_n"), percent), _least(F.col("b_n"), percent))).select("a", "b", "shared")
 
 
 def _hub_pairs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -173,13 +205,12 @@ def _left_pairs(placed: DataFrame, percent: int) -> DataFrame:
     return _enough(a.join(b, "gram").where("a_root < b_root"), percent).select("a", "b")
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets overlap enough."""
     # Written first, so that Spark knows the pairs' size and need not move all sets to meet a few.
     met = stored(pairs, "pairs")
     batches = met.groupBy("a").agg((1 + F.floor(F.count("*") / PARTNERS)).alias("batches"))
     dealt = met.join(batches, "a").select("a", "b", F.expr("pmod(xxhash64(b), batches)").alias("batch"))
-    sets = nodes.select("node", "grams")
     candidates = dealt.join(sets.withColumnRenamed("node", "b"), "b").select(
         "a", "batch", "b", F.lit(False).alias("own"), "grams")
     queries = dealt.select("a", "batch").distinct().join(sets.withColumnRenamed("node", "a"), "a").select(
@@ -238,23 +269,22 @@ def link_near_copies(documents: DataFrame, size: int = 3, percent: int = 90) ->
     Null, empty and blank texts hold no n-gram and link with nothing.
     """
     texts = documents.select("doc_id", "text")
-    rows = stored(_sets(texts, size, grams=False), "shingle-hashes")
-    copies = rows.where("n > 0").groupBy("node").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id")).alias("first"))
-    # Sets are kept for one document of each node only.
-    first = stored(copies.select(F.col("first.doc_id").alias("first"), F.col("node").alias("expected"), "copies"), "first-copies")
-    chosen = texts.join(first, F.col("doc_id").eqNullSafe(F.col("first"))).select("text", "expected", "copies")
-    nodes = stored(_sets(chosen, size, grams=True).where("node = expected").drop("expected"), "shingle-nodes")
-
-    rarest = stored(_rarest(nodes, percent), "rare-grams")
-    lists = rarest.groupBy("gram").count().where("count > 1").select("gram")
-    meeting = stored(rarest.join(lists, "gram").join(nodes.select("node", "n", "copies"), "node"), "shared-grams")
+    measured = stored(_measured(texts, size), "shingle-hashes")
+    rows = measured.where("piece is null")
+    nodes = stored(rows.where("n > 0").groupBy("node").agg(
+        F.first("n").alias("n"), F.count("*").alias("copies"), F.min(F.struct("doc_id")).alias("first")), "shingle-nodes")
+    rarest = stored(_rarest(texts, size, percent, _frequencies(measured)), "rare-grams")
+    meeting = stored(_meeting(rarest, nodes, percent), "meeting-grams")
+    # Whole sets are kept only of nodes that can link.
+    wanted = nodes.join(meeting.select("node").distinct(), "node").select(F.col("first.doc_id").alias("first"), F.col("node").alias("expected"))
+    sets = stored(_sets_of(texts, stored(wanted, "able-nodes"), size), "shingle-sets")
 
     groups, turn = None, 0
     while turn <= HUB_TURNS:
         placed = meeting.withColumn("root", F.col("node")) if groups is None else (
             meeting.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
         pairs = _hub_pairs(placed, turn, percent) if turn < HUB_TURNS else _left_pairs(placed, percent)
-        found = stored(_linked(pairs, nodes, percent), "found-links")
+        found = stored(_linked(pairs, sets, percent), "found-links")
         if not found.isEmpty():
             groups = _merged(groups, found)
             turn += 1
