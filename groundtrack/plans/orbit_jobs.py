@@ -92,6 +92,12 @@ def catalog_ephemeris_job(
     return orbits.ground_tracks(orbits.catalog_elements(newest), start, step, steps)
 
 
+def orbit_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of each catalog record from its object's predicted position, over all loads."""
+    use_utc(spark)
+    return orbits.orbit_changes(tables.read_catalog(spark, tables_dir))
+
+
 def ephemeris_messages_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """A day of ground-track positions encoded as position messages, written
     as text files (one message per line) for replay, and read back."""
