@@ -216,17 +216,22 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     queries = dealt.select("a", "batch").distinct().join(sets.withColumnRenamed("node", "a"), "a").select(
         "a", "batch", F.col("a").alias("b"), F.lit(True).alias("own"), "grams")
 
-    def check(key, frame):
-        own = frame["own"]
-        query = np.frombuffer(frame.loc[own, "grams"].iloc[0], np.int64)
-        others = frame[~own]
-        ids, found = others["b"].to_list(), []
-        for at in range(0, len(ids), BATCH):
-            sets = [np.frombuffer(x, np.int64) for x in others["grams"].iloc[at: at + BATCH]]
-            found += [ids[at + i] for i in divide_skip(query, sets, percent)]
-        return pd.DataFrame({"a": key[0], "b": pd.Series(found, dtype="int64")})
-
-    return candidates.unionByName(queries).groupBy("a", "batch").applyInPandas(check, "a long, b long")
+    def check(frame):
+        a, found = [], []
+        for _, part in frame.groupby(["a", "batch"], sort=False):
+            own = part["own"].to_numpy()
+            query = np.frombuffer(part["grams"].array[own.argmax()], np.int64)
+            ids, others = part["b"].to_numpy()[~own], part["grams"].to_numpy()[~own]
+            for at in range(0, len(ids), BATCH):
+                sets = [np.frombuffer(x, np.int64) for x in others[at: at + BATCH]]
+                linked = divide_skip(query, sets, percent)
+                found += [ids[at + i] for i in linked]
+                a += [part["a"].iat[0]] * len(linked)
+        return pd.DataFrame({"a": pd.Series(a, dtype="int64"), "b": pd.Series(found, dtype="int64")})
+
+    # Nodes with few partners are checked together: a group of its own costs more than their comparison.
+    together = F.pmod(F.xxhash64("a", "batch"), F.lit(1 + met.count() // BATCH))
+    return candidates.unionByName(queries).groupBy(together).applyInPandas(check, "a long, b long")
 
 
 def _are_stars(edges: DataFrame) -> bool:
