@@ -157,9 +157,9 @@ def ensure_tables_job(spark: SparkSession, tables_dir: str, warehouse: str | Non
     apply_loads(tables.read_catalog(spark, tables_dir), catalog_path)
     position_table.append(tables.read_positions(spark, tables_dir), positions_path)
     catalog_table = tables.ensure_catalog_table(spark, catalog_path)
-    position_table = position_table.ensure(spark, positions_path)
+    positions = position_table.ensure(spark, positions_path)
     per_day = catalog_table.groupBy(F.lit("catalog").alias("table_name"), F.col("fetch_date").alias("day")).count()
-    per_event_day = position_table.groupBy(F.lit("positions").alias("table_name"), F.col("event_date").alias("day")).count()
+    per_event_day = positions.groupBy(F.lit("positions").alias("table_name"), F.col("event_date").alias("day")).count()
     return per_day.unionByName(per_event_day).withColumnRenamed("count", "rows")
 
 

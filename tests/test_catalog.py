@@ -244,3 +244,16 @@ def test_writing_the_summary_twice_leaves_one_document(spark, sf001):
     second = cj.summary_write_job(spark, sf001, summary_path=f"{folder}/summary").collect()
     assert len(first) == len(second) == 1 and first == second
     assert documents.read_summary(spark, f"{folder}/summary").count() == 1
+
+
+def test_tables_are_created_by_day_and_keep_their_rows(spark):
+    folder = tempfile.mkdtemp(prefix="ensure-")
+    day = dt.datetime(2026, 6, 15, 12, tzinfo=UTC)
+    loads = spark.range(3).selectExpr("cast(id as int) as norad_cat_id").withColumn("fetched_at", F.lit(day))
+    positions = spark.createDataFrame([("A", day), ("A", day), ("B", day + dt.timedelta(days=1)), ("C", None)], "name string, timestamp timestamp")
+    for rows, schema, table in ((loads, schemas.CATALOG, tables.CATALOG_TABLE), (positions, schemas.POSITION, tables.POSITIONS_TABLE)):
+        missing = {x.name: F.lit(None).cast(x.dataType) for x in schema if x.name not in rows.columns}
+        rows.withColumns(missing).write.parquet(tables.table_path(folder, table))
+    found = cj.ensure_tables_job(spark, folder, f"{folder}/warehouse").collect()
+    assert {tuple(x) for x in found} == {
+        ("catalog", day.date(), 3), ("positions", day.date(), 2), ("positions", dt.date(2026, 6, 16), 1), ("positions", None, 1)}
