@@ -23,6 +23,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain
 
 import pandas as pd
 from pyarrow import fs
@@ -118,21 +119,17 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, most_bytes
                 yield key, warc_record(kind, page_id, url, digest, kept, size, refers_to, date)
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A full archive leaves its other records to the next one. A generator around them would end them when it is dropped; chain does not.
         left = records(frames)
         for first in left:
             name = f"{path.rstrip('/')}/{uuid.uuid4().hex}.wacz"
-            yield pd.DataFrame({"path": [name], "records": [write_archive(name, _chain(first, left), most_bytes)]})
+            yield pd.DataFrame({"path": [name], "records": [write_archive(name, chain([first], left), most_bytes)]})
 
     # Ids travel as text: pandas would turn a column of numbers with nulls into floats.
     texts = rows.select(F.col("page_id").cast("string"), "url", "sha1", "payload", F.col("refers_to").cast("string"))
     return stored(texts.mapInPandas(write, "path string, records long"), "archives")
 
 
-def _chain(first: tuple[str, bytes], rest: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str, bytes]]:
-    yield first
-    yield from rest
-
-
 # Reading
 
 def archive_members(file, size: int) -> dict[str, tuple[int, int]]:

@@ -36,6 +36,15 @@ def test_archives_give_pages_back(spark):
     assert archives.read_archives(archives.write_archives(table.limit(0), fresh_dir(spark, "archives"))).count() == 0
 
 
+def test_full_archives_leave_no_page_out(spark):
+    """One task fills several archives of several records each."""
+    pages = spark.range(100).selectExpr("id as page_id", "concat('http://a.example/', id) as url", "concat('page ', id) as html").coalesce(1)
+    written = archives.write_archives(pages, fresh_dir(spark, "archives"), most_bytes=2_000)
+    found = written.collect()
+    assert len(found) > 3 and max(x["records"] for x in found) > 1 and sum(x["records"] for x in found) == 100
+    assert {x["record_id"] for x in archives.read_archives(written).collect()} == {f"urn:page:{i}" for i in range(100)}
+
+
 def test_archives_open_in_other_tools(spark):
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", f"page {i}") for i in range(20)], "page_id long, url string, html string").coalesce(1)
     path = archives.write_archives(pages, fresh_dir(spark, "archives")).first()["path"]
