@@ -168,6 +168,13 @@ def test_feed_makes_up_for_pauses(spark, sf001):
     assert sent == [[0], [0, 10, 20], list(range(0, 70, 10)), list(range(0, 100, 10)), list(range(0, 100, 10))]
 
 
+def test_feed_computes_a_batch_in_several_tasks(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    sets = tables.read_tle_sets(spark, sf001).coalesce(1)
+    feed.run_feed(spark, sets, f"{folder}/topic", f"{folder}/cp", dt.datetime(2026, 6, 16, tzinfo=UTC), 2)
+    assert topics.read_message_text(spark, f"{folder}/topic").select(F.input_file_name()).distinct().count() > 1
+
+
 def test_subscriber_gets_all_later_messages_once(spark, sf001, odd):
     work, joined_at = tempfile.mkdtemp(prefix="subscriber-"), dt.datetime(2026, 6, 16, 12, tzinfo=UTC)
     for tables_dir in (sf001, odd):
