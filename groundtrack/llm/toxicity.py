@@ -10,6 +10,7 @@ sentences offend, and can name them.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pandas as pd
@@ -68,27 +69,34 @@ def train(texts: list[str], labels: list[int], steps: int = 150, min_documents:
     """
     known: dict[str, int] = {}
     by_word: dict[str, list[int]] = {}
-    column, sentence, owner = [], [], []
+    # Features of all sentences one after another, how many each sentence has, and the features of all documents.
+    listed, sizes, owned, of_documents = array("i"), array("i"), array("i"), array("i")
     for number, text in enumerate(texts):
+        document: set[int] = set()
         for match in _SENTENCE.finditer(text or ""):
             features: set[int] = set()
             for word in set(_WORD.findall(match[0].lower())):
                 if word not in by_word:
                     by_word[word] = [known.setdefault(x, len(known)) for x in word_features(word)]
                 features.update(by_word[word])
-            column.append(np.fromiter(features, np.int32, len(features)))
-            sentence.append(np.full(len(features), len(owner), np.int32))
-            owner.append(number)
+            listed.extend(features)
+            sizes.append(len(features))
+            owned.append(number)
+            document |= features
+        of_documents.extend(document)
     if not known or not any(labels):
         return SentenceModel({})
-    column, sentence, owner = np.concatenate(column), np.concatenate(sentence), np.array(owner)
-    pairs = np.unique(owner[sentence].astype(np.int64) * len(known) + column)
-    common = np.bincount(pairs % len(known), minlength=len(known)) >= min_documents
+    common = np.bincount(of_documents, minlength=len(known)) >= min_documents
     place = np.cumsum(common) - 1
     index = {x: int(place[i]) for x, i in known.items() if common[i]}
     if not index:
         return SentenceModel({})
-    sentence, column = sentence[common[column]], place[column[common[column]]]
+    # Only common features stay in memory for the steps.
+    del known, by_word, of_documents
+    column, owner = np.frombuffer(listed, np.int32), np.array(owned)
+    kept = common[column]
+    sentence, column = np.repeat(np.arange(len(owner), dtype=np.int32), sizes)[kept], place[column[kept]]
+    del listed, kept
     target, weights = np.array(labels, float), np.zeros(len(index))
     scale = np.full(len(index), 1e-6)
     for _ in range(steps):
