@@ -257,3 +257,5 @@ def test_tables_are_created_by_day_and_keep_their_rows(spark):
     found = cj.ensure_tables_job(spark, folder, f"{folder}/warehouse").collect()
     assert {tuple(x) for x in found} == {
         ("catalog", day.date(), 3), ("positions", day.date(), 2), ("positions", dt.date(2026, 6, 16), 1), ("positions", None, 1)}
+    again = cj.ensure_tables_job(spark, folder, f"{folder}/warehouse").where("table_name = 'positions'").collect()
+    assert {tuple(x)[1:] for x in again} == {(day.date(), 4), (dt.date(2026, 6, 16), 2), (None, 2)}
