@@ -2,10 +2,11 @@
 
 Two documents link when their sets of word n-grams overlap enough. Equal sets
 collapse to one node first. Sets that link share several of their rarest
-n-grams, so nodes meet on those only. In the first turns each node meets one
-hub, the node chosen on most of its lists, which joins most groups at once at
-the cost of one comparison a node. A last turn compares all pairs that share
-enough rare n-grams and are still in different groups, so no link is lost.
+n-grams, with enough others behind them in both for the required overlap, so
+nodes meet on those only. In the first turns each node meets one hub, the node chosen on
+most of its lists, which joins most groups at once at the cost of one
+comparison a node. A last turn compares all pairs that can link and are still
+in different groups, so no link is lost.
 Candidates of a node are checked together by DivideSkip: short inverted lists
 are merged by heap, long ones are probed by bisection, and the required
 overlap decides.
@@ -20,13 +21,15 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundtrack.llm.common import blank_words, hash_words, read_table, stored
 
 #: Counters of the n-gram frequency sketch: its size does not depend on the corpus.
 SKETCH_BITS = 18
+#: Bits of the bitmap that chooses texts by their ids: 2 MB.
+BITMAP_BITS = 24
 BATCH = 256
 #: Partners that one group of the check holds on average; a node with more is dealt over several groups.
 PARTNERS = 2048
@@ -52,9 +55,12 @@ def required_overlap(n: int, m: int, percent: int) -> int:
     return -(-percent * (n + m) // (100 + percent))
 
 
-def least_shared(n: int, percent: int) -> int:
-    """How many of their rarest n-grams a set of ``n`` and any linked partner share at least."""
-    return min(-(-percent * n // 100), 1 + n // 20)
+def rarest_kept(n: int, percent: int) -> int:
+    """How many of its rarest n-grams a set of ``n`` meets others on.
+
+    Any linked partner has at least ``percent`` of the set, so it shares 1 + n // 20 of these or more.
+    """
+    return min(n, n - -(-percent * n // 100) + 1 + n // 20)
 
 
 def divide_skip(query: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
@@ -127,11 +133,11 @@ def _frequencies(measured: DataFrame) -> np.ndarray:
 
 
 def _rarest(texts: DataFrame, size: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """(gram, node): the n-grams of which linked sets share at least the smaller ``least_shared``.
+    """(gram, node, n, behind): each set's rarest n-grams, of which linked sets share several.
 
-    In one common order, the k-th n-gram that two linked sets share has all the
-    others they share behind it, which bounds its place in both. Copies of a
-    text that lie in different tasks repeat its rows.
+    All sets have one common order, rarest first. ``behind`` counts the set's
+    n-grams from this one on: all that two sets share stand there, if it is the
+    first. Copies of a text that lie in different tasks repeat its rows.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequencies)
 
@@ -141,68 +147,95 @@ def _rarest(texts: DataFrame, size: int, percent: int, frequencies: np.ndarray)
             chosen = []
             for i in fresh:
                 grams = sets[i]
-                keep = len(grams) + (-percent * len(grams) // 100) + least_shared(len(grams), percent)
-                chosen.append(grams[np.lexsort((grams, shared.value[grams & mask]))[:keep]])
+                chosen.append(grams[np.lexsort((grams, shared.value[grams & mask]))[: rarest_kept(len(grams), percent)]])
+            kept, n = [len(x) for x in chosen], np.array([len(sets[i]) for i in fresh], np.int32)
             yield pd.DataFrame({"gram": np.concatenate(chosen or [np.zeros(0, np.int64)]),
-                                "node": np.repeat(np.array([nodes[i] for i in fresh], np.int64), [len(x) for x in chosen])})
+                                "node": np.repeat(np.array([nodes[i] for i in fresh], np.int64), kept), "n": np.repeat(n, kept),
+                                "behind": np.concatenate([np.arange(m, m - k, -1, np.int32) for m, k in zip(n, kept)] or [n])})
 
-    return texts.select("text").mapInPandas(run, "gram long, node long")
+    return texts.select("text").mapInPandas(run, "gram long, node long, n int, behind int")
 
 
-def _meeting(rarest: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """(node, gram, n, copies): rare n-grams on lists of several nodes, of nodes that have enough of them to link."""
-    lists = rarest.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("gram")
-    shared = stored(rarest.join(lists, "gram").distinct(), "shared-grams")
-    # A partner's set may be smaller, and then fewer shared n-grams do.
-    smallest = F.ceil(F.col("n") * percent / 100)
-    able = shared.groupBy("node").count().join(nodes, "node").where(F.col("count") >= _least(smallest, percent))
-    return shared.join(able.select("node", "n", "copies"), "node")
+def _needed(a: str, b: str, percent: int) -> str:
+    """SQL text: half of the kept n-grams that two linked sets share at least, rounded up.
 
+    A set misses at most its size less the required overlap; ``rarest_kept`` keeps more than that.
+    """
+    overlap, larger, smaller = f"ceil({percent}L * ({a}n + {b}n) / {100 + percent})", f"greatest({a}n, {b}n)", f"least({a}n, {b}n)"
+    return f"ceil(least({overlap}, {overlap} - ceil({percent}L * {larger} / 100) + 1 + floor({smaller} / 20)) / 2)"
 
-def _sets_of(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(node, grams) of the wanted nodes, built anew from the text of one document each."""
-    chosen = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("first"))).select("text", "expected")
 
-    def run(frames):
-        for part, sets, nodes, fresh in _distinct_sets(frames, size):
-            expected = part["expected"].to_list()
-            # A repeated id can bring a text of another node.
-            own = [i for i in fresh if nodes[i] == expected[i]]
-            yield pd.DataFrame({"node": pd.Series([nodes[i] for i in own], dtype="int64"), "grams": [sets[i].tobytes() for i in own]})
+def _can_link(a: str, b: str, percent: int):
+    """Whether a shared n-gram can be among the first ``_needed`` ones of two linked sets: enough others stand behind it in both."""
+    return F.expr(f"(least({a}behind, {b}behind) + {_needed(a, b, percent)} - 1) * {100 + percent}L >= {percent}L * ({a}n + {b}n)")
 
-    return chosen.mapInPandas(run, "node long, grams binary")
 
+def _enough(met: DataFrame, percent: int) -> DataFrame:
+    """(a, b, shared) of the pairs that share enough of their kept n-grams, given one row per pair and n-gram."""
+    shared = met.where(_can_link("a_", "b_", percent)).groupBy("a_node", "b_node", "a_n", "b_n").agg(F.count("*").alias("shared"))
+    return shared.where(F.expr(f"shared >= {_needed('a_', 'b_', percent)}")).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "shared")
 
-def _least(n, percent: int):
-    """``least_shared`` as a column."""
-    return F.least(F.ceil(n * percent / 100), 1 + F.floor(n / 20))
 
+def _named(placed: DataFrame, prefix: str) -> DataFrame:
+    """The columns of ``placed`` but ``gram`` with a prefix."""
+    return placed.select("gram", *[F.col(x).alias(prefix + x) for x in placed.columns if x != "gram"])
 
-def _enough(pairs: DataFrame, percent: int) -> DataFrame:
-    """(a, b, shared) of the pairs that share enough rare n-grams, given one row per pair and n-gram.
 
-    Sets whose sizes differ more than the threshold allows cannot link.
+def _meeting(rarest: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``rarest`` on whose n-gram some other node can link, of nodes with enough of them."""
+    on_list = Window.partitionBy("gram")
+    several = rarest.withColumn("low", F.min("node").over(on_list)).withColumn("high", F.max("node").over(on_list)).where("low < high")
+    shared = stored(several.drop("low", "high").distinct(), "shared-grams")
+    # A partner's set may be smaller, and then fewer shared n-grams do.
+    smallest = F.ceil(F.col("n") * percent / 100)
+    able = shared.groupBy("node", "n").count().where(F.col("count") >= F.least(smallest, 1 + F.floor(smallest / 20))).select("node")
+    shared = stored(shared.join(able, "node"), "able-grams")
+    other = _named(shared, "b_").withColumnRenamed("gram", "b_gram")
+    return shared.join(other, (F.col("gram") == F.col("b_gram")) & (F.col("node") != F.col("b_node")) & _can_link("", "b_", percent), "left_semi")
+
+
+def _sets_of(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(node, grams) of the nodes of the ``wanted`` documents, built anew from their texts.
+
+    A bitmap of hashed ids chooses the texts, so that they stay where they are.
+    Ids that meet in one bit bring a few sets more, which no pair asks for.
     """
-    alike = (F.col("a_n") * 100 >= F.col("b_n") * percent) & (F.col("b_n") * 100 >= F.col("a_n") * percent)
-    return pairs.where(alike).groupBy("a", "b", "a_n", "b_n").agg(F.count("*").alias("shared")).where(
-        F.col("shared") >= F.least(_least(F.col("a_n"), percent), _least(F.col("b_n"), percent))).select("a", "b", "shared")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << BITMAP_BITS)) + 1
+    parts = wanted.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect()
+    bitmap = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
+    for row in parts:
+        at = (row["part"] - 1) * len(row["bits"])
+        bitmap[at: at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def chosen(frames):
+        for frame in frames:
+            place = frame["slot"].to_numpy() - 1
+            yield frame[(shared.value[place >> 3] >> (place & 7) & 1).astype(bool)]
+
+    def run(frames):
+        for _, sets, nodes, fresh in _distinct_sets(chosen(frames), size):
+            yield pd.DataFrame({"node": pd.Series([nodes[i] for i in fresh], dtype="int64"), "grams": [sets[i].tobytes() for i in fresh]})
+
+    return texts.select("text", slot.alias("slot")).mapInPandas(run, "node long, grams binary")
 
 
 def _hub_pairs(placed: DataFrame, turn: int, percent: int) -> DataFrame:
     """(a, b): each node b with the hub a of another group that stands on most of its lists."""
-    # The most copied node is most often the text that the others vary; later turns try others.
-    order = [F.col("copies"), -F.col("n")] if turn == 0 else [F.xxhash64("node", F.lit(turn))]
-    hubs = placed.groupBy("gram").agg(F.max(F.struct(*[x.alias(f"o{i}") for i, x in enumerate(order)], "node", "n", "root")).alias("hub"))
-    met = placed.join(hubs, "gram").where("hub.root <> root").select(
-        F.col("hub.node").alias("a"), F.col("hub.n").alias("a_n"), F.col("node").alias("b"), F.col("n").alias("b_n"))
+    # A text that others vary has few n-grams rarer than those it shares with them; later turns try others.
+    order = F.col("behind") - F.col("n") if turn == 0 else F.xxhash64("node", F.lit(turn))
+    hubs = placed.groupBy("gram").agg(F.max(F.struct(order.alias("place"), "node", "n", "behind", "root")).alias("a")).select("gram", "a.*")
+    met = _named(placed, "b_").join(_named(hubs, "a_"), "gram").where("a_root <> b_root")
     return _enough(met, percent).groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
 
 
 def _left_pairs(placed: DataFrame, percent: int) -> DataFrame:
     """(a, b): all nodes of different groups that can link."""
-    a = placed.select("gram", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("root").alias("a_root"))
-    b = placed.select("gram", F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("root").alias("b_root"))
-    return _enough(a.join(b, "gram").where("a_root < b_root"), percent).select("a", "b")
+    # Lists whose nodes have all come together need no comparison.
+    apart = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
+    left = placed.join(apart, "gram")
+    return _enough(_named(left, "a_").join(_named(left, "b_"), "gram").where("a_root < b_root"), percent).select("a", "b")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -277,12 +310,11 @@ def link_near_copies(documents: DataFrame, size: int = 3, percent: int = 90) ->
     measured = stored(_measured(texts, size), "shingle-hashes")
     rows = measured.where("piece is null")
     nodes = stored(rows.where("n > 0").groupBy("node").agg(
-        F.first("n").alias("n"), F.count("*").alias("copies"), F.min(F.struct("doc_id")).alias("first")), "shingle-nodes")
-    rarest = stored(_rarest(texts, size, percent, _frequencies(measured)), "rare-grams")
-    meeting = stored(_meeting(rarest, nodes, percent), "meeting-grams")
+        F.min(F.struct("doc_id")).alias("first")), "shingle-nodes")
+    meeting = stored(_meeting(_rarest(texts, size, percent, _frequencies(measured)), percent), "meeting-grams")
     # Whole sets are kept only of nodes that can link.
-    wanted = nodes.join(meeting.select("node").distinct(), "node").select(F.col("first.doc_id").alias("first"), F.col("node").alias("expected"))
-    sets = stored(_sets_of(texts, stored(wanted, "able-nodes"), size), "shingle-sets")
+    wanted = nodes.join(meeting.select("node").distinct(), "node").select("first.doc_id")
+    sets = stored(_sets_of(texts, wanted, size), "shingle-sets")
 
     groups, turn = None, 0
     while turn <= HUB_TURNS:
