@@ -24,12 +24,15 @@ TRAINING_DOCUMENTS = 5000
 THRESHOLD = 0.3
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
-_STEMS = (5, 6, 7, 8)
+_STEMS = (4, 5, 6, 7)
+#: A feature must stand in one of this many documents, else the model learns single texts by their rare words.
+_RAREST_SHARE = 100
 _BIAS = -7.0
 
 
 def word_features(word: str) -> list[str]:
-    return [word, *(f"{word[:n]}*" for n in _STEMS if len(word) >= n)]
+    """The word and its beginnings. A whole word is not a beginning: it may be harmless where longer ones offend."""
+    return [word, *(f"{word[:n]}*" for n in _STEMS if len(word) > n)]
 
 
 class SentenceModel:
@@ -65,7 +68,8 @@ class SentenceModel:
 def train(texts: list[str], labels: list[int], steps: int = 150, min_documents: int = 4) -> SentenceModel:
     """Fit the sentence model to document labels by gradient steps on the noisy-or loss.
 
-    Features of fewer than ``min_documents`` documents are left out.
+    Features of fewer than ``min_documents`` documents, or of fewer than one in
+    a hundred, are left out.
     """
     known: dict[str, int] = {}
     by_word: dict[str, list[int]] = {}
@@ -74,19 +78,20 @@ def train(texts: list[str], labels: list[int], steps: int = 150, min_documents:
     for number, text in enumerate(texts):
         document: set[int] = set()
         for match in _SENTENCE.finditer(text or ""):
-            features: set[int] = set()
+            # A beginning counts once per word, as it does in a score.
+            features: list[int] = []
             for word in set(_WORD.findall(match[0].lower())):
                 if word not in by_word:
                     by_word[word] = [known.setdefault(x, len(known)) for x in word_features(word)]
-                features.update(by_word[word])
+                features.extend(by_word[word])
             listed.extend(features)
             sizes.append(len(features))
             owned.append(number)
-            document |= features
+            document.update(features)
         of_documents.extend(document)
     if not known or not any(labels):
         return SentenceModel({})
-    common = np.bincount(of_documents, minlength=len(known)) >= min_documents
+    common = np.bincount(of_documents, minlength=len(known)) >= max(min_documents, len(texts) // _RAREST_SHARE)
     place = np.cumsum(common) - 1
     index = {x: int(place[i]) for x, i in known.items() if common[i]}
     if not index:
