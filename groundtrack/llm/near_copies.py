@@ -9,7 +9,8 @@ comparison a node. A last turn compares all pairs that can link and are still
 in different groups, so no link is lost.
 Candidates of a node are checked together by DivideSkip: short inverted lists
 are merged by heap, long ones are probed by bisection, and the required
-overlap decides.
+overlap decides. Before that, a short parity bitmap of each set rules out most
+pairs: where two bitmaps differ, the sets do.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from groundtrack.llm.common import blank_words, hash_words, read_table, stored
 SKETCH_BITS = 18
 #: Bits of the bitmap that chooses texts by their ids: 2 MB.
 BITMAP_BITS = 24
+#: 64-bit words of a set's parity bitmap.
+PARITY_WORDS = 8
 BATCH = 256
 #: Partners that one group of the check holds on average; a node with more is dealt over several groups.
 PARTNERS = 2048
@@ -63,6 +66,13 @@ def rarest_kept(n: int, percent: int) -> int:
     return min(n, n - -(-percent * n // 100) + 1 + n // 20)
 
 
+def parity_bitmap(grams: np.ndarray) -> np.ndarray:
+    """Whether an odd number of n-grams falls on each bit: two sets differ in at least as many n-grams as bits."""
+    places = grams.view(np.uint64) >> np.uint64(40) & np.uint64(64 * PARITY_WORDS - 1)
+    odd = np.bincount(places.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def divide_skip(query: np.ndarray, sets: list[np.ndarray], percent: int) -> list[int]:
     """Numbers of the sets that overlap enough with ``query``."""
     if not len(query) or not sets:
@@ -109,7 +119,7 @@ def _distinct_sets(frames, size: int):
 
 
 def _measured(texts: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n, node) per row: its set's size and hash. Rows with a ``piece`` hold each task's n-gram counts instead."""
+    """(doc_id, n, node, bits) per row: its set's size, hash and parity bitmap. Rows with a ``piece`` hold each task's n-gram counts instead."""
     slots, pieces = 1 << SKETCH_BITS, 64
 
     def run(frames):
@@ -117,10 +127,11 @@ def _measured(texts: DataFrame, size: int) -> DataFrame:
         for part, sets, nodes, fresh in _distinct_sets(frames, size):
             if fresh:
                 total += np.bincount(np.concatenate([sets[i] for i in fresh]) & (slots - 1), minlength=slots)
-            yield pd.DataFrame({"doc_id": part["doc_id"].array, "n": [len(x) for x in sets], "node": nodes, "piece": None, "counts": None})
-        yield pd.DataFrame({"doc_id": None, "n": None, "node": None, "piece": range(pieces), "counts": [x.tobytes() for x in total.reshape(pieces, -1)]})
+            yield pd.DataFrame({"doc_id": part["doc_id"].array, "n": [len(x) for x in sets], "node": nodes,
+                                "bits": [parity_bitmap(x) for x in sets], "piece": None, "counts": None})
+        yield pd.DataFrame({"doc_id": None, "n": None, "node": None, "bits": None, "piece": range(pieces), "counts": [x.tobytes() for x in total.reshape(pieces, -1)]})
 
-    return texts.mapInPandas(run, "doc_id long, n long, node long, piece int, counts binary")
+    return texts.mapInPandas(run, "doc_id long, n long, node long, bits array<long>, piece int, counts binary")
 
 
 def _frequencies(measured: DataFrame) -> np.ndarray:
@@ -170,6 +181,12 @@ def _can_link(a: str, b: str, percent: int):
     return F.expr(f"(least({a}behind, {b}behind) + {_needed(a, b, percent)} - 1) * {100 + percent}L >= {percent}L * ({a}n + {b}n)")
 
 
+def _alike(a: str, b: str, percent: int):
+    """Whether two sets' bitmaps differ in no more bits than linked sets differ in n-grams."""
+    differ = " + ".join(f"bit_count({a}bits[{i}] ^ {b}bits[{i}])" for i in range(PARITY_WORDS))
+    return F.expr(f"{differ} <= {a}n + {b}n - 2 * ceil({percent}L * ({a}n + {b}n) / {100 + percent})")
+
+
 def _enough(met: DataFrame, percent: int) -> DataFrame:
     """(a, b, shared) of the pairs that share enough of their kept n-grams, given one row per pair and n-gram."""
     shared = met.where(_can_link("a_", "b_", percent)).groupBy("a_node", "b_node", "a_n", "b_n").agg(F.count("*").alias("shared"))
@@ -181,17 +198,18 @@ def _named(placed: DataFrame, prefix: str) -> DataFrame:
     return placed.select("gram", *[F.col(x).alias(prefix + x) for x in placed.columns if x != "gram"])
 
 
-def _meeting(rarest: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``rarest`` on whose n-gram some other node can link, of nodes with enough of them."""
+def _meeting(rarest: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``rarest`` on whose n-gram some other node can link, of nodes with enough of them, with their bitmaps."""
     on_list = Window.partitionBy("gram")
     several = rarest.withColumn("low", F.min("node").over(on_list)).withColumn("high", F.max("node").over(on_list)).where("low < high")
     shared = stored(several.drop("low", "high").distinct(), "shared-grams")
     # A partner's set may be smaller, and then fewer shared n-grams do.
     smallest = F.ceil(F.col("n") * percent / 100)
     able = shared.groupBy("node", "n").count().where(F.col("count") >= F.least(smallest, 1 + F.floor(smallest / 20))).select("node")
-    shared = stored(shared.join(able, "node"), "able-grams")
+    shared = stored(shared.join(able.join(bitmaps, "node"), "node"), "able-grams")
     other = _named(shared, "b_").withColumnRenamed("gram", "b_gram")
-    return shared.join(other, (F.col("gram") == F.col("b_gram")) & (F.col("node") != F.col("b_node")) & _can_link("", "b_", percent), "left_semi")
+    return shared.join(other, (F.col("gram") == F.col("b_gram")) & (F.col("node") != F.col("b_node")) & _can_link("", "b_", percent)
+                       & _alike("", "b_", percent), "left_semi")
 
 
 def _sets_of(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -235,7 +253,8 @@ def _left_pairs(placed: DataFrame, percent: int) -> DataFrame:
     # Lists whose nodes have all come together need no comparison.
     apart = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
     left = placed.join(apart, "gram")
-    return _enough(_named(left, "a_").join(_named(left, "b_"), "gram").where("a_root < b_root"), percent).select("a", "b")
+    met = _named(left, "a_").join(_named(left, "b_"), "gram").where("a_root < b_root").where(_alike("a_", "b_", percent))
+    return _enough(met, percent).select("a", "b")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -310,8 +329,9 @@ def link_near_copies(documents: DataFrame, size: int = 3, percent: int = 90) ->
     measured = stored(_measured(texts, size), "shingle-hashes")
     rows = measured.where("piece is null")
     nodes = stored(rows.where("n > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id")).alias("first")), "shingle-nodes")
-    meeting = stored(_meeting(_rarest(texts, size, percent, _frequencies(measured)), percent), "meeting-grams")
+        F.min(F.struct("doc_id", "bits")).alias("first")), "shingle-nodes")
+    meeting = stored(_meeting(
+        _rarest(texts, size, percent, _frequencies(measured)), nodes.select("node", "first.bits"), percent), "meeting-grams")
     # Whole sets are kept only of nodes that can link.
     wanted = nodes.join(meeting.select("node").distinct(), "node").select("first.doc_id")
     sets = stored(_sets_of(texts, wanted, size), "shingle-sets")
