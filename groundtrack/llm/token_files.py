@@ -13,11 +13,14 @@ their token counts and the compressed bit-planes.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,16 +31,33 @@ from groundtrack.session import fresh_dir
 #: A shard closes once it holds this many tokens; documents are never split.
 SHARD_TOKENS = 2_000_000
 END_ID = 2
-#: Words with the white space before them. Tokens of byte-level BPE never reach from a visible
-#: character into the blank or line end after it, so each word is encoded once and remembered.
-_WORDS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
-_KNOWN_CHARACTERS = 4_000_000
+#: Bytes of text that are split into words together.
+_PIECE_BYTES = 4_000_000
+_KNOWN_BYTES = 4_000_000
 _SHARD_SCHEMA = ("part int, part_start long, n_tokens long, bits int, doc_ids binary, doc_tokens binary, "
                  "planes array<binary>")
 
+# Tokens of byte-level BPE never reach from a visible character into the blank or line end after it,
+# nor from a letter or digit into a punctuation mark. Texts are cut into words there.
+_BLANK, _MARK = 1, 2
+_BLANKS, _MARKS = b" \n", b",.;:!?)"
+#: What may be cut off after an ASCII character.
+_AFTER = np.array([(33 <= x < 127) * _BLANK + chr(x).isalnum() * (x < 128) * _MARK for x in range(256)], np.uint8)
+#: The last byte but one of characters that can be white space and are not ASCII.
+_UNSURE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
+
+
+def _offsets_and_bytes(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value starts and the last one ends, and the bytes of all values."""
+    _, offsets, data = values.buffers()
+    if not len(values) or data is None:
+        return np.zeros(len(values) + 1, np.int64), np.empty(0, np.uint8)
+    offsets = np.frombuffer(offsets, np.int64)[values.offset: values.offset + len(values) + 1]
+    return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0]: offsets[-1]]
+
 
 class WordEncoder:
-    """Token ids of whole texts by a byte-level BPE tokenizer, one lookup per word."""
+    """Token ids of whole texts by a byte-level BPE tokenizer. Each word is encoded once and remembered."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -46,34 +66,83 @@ class WordEncoder:
         self.vocabulary = self.tokenizer.get_vocab_size()
         # A token is spelled with one character per byte.
         self._bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.vocabulary)])
-        self._known: dict[str, bytes] = {}
+        self._starts = np.zeros(256, np.uint8)
+        self._starts[list(_BLANKS)], self._starts[list(_MARKS)] = _BLANK, _MARK
+        # Added tokens are found as a whole, whatever they are made of.
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            self._starts[list(token.content.encode())] = 0
+        self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._held = 0
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        self._held += sum(map(len, words))
-        # Words that begin with a blank and end visibly can be encoded in one go and cut apart by their bytes.
-        plain = [x for x in words if x[0] in " \n" and not x[-1].isspace()]
-        for word in set(words).difference(plain):
-            self._known[word] = self._ids(word).tobytes()
-        if plain:
-            ids = self._ids("".join(plain))
-            ends = np.cumsum([len(x.encode()) for x in plain])
-            cuts = [0, *((np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1) * 4).tolist()]
-            data = ids.tobytes()
-            self._known.update(zip(plain, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+    def _learn(self, words: list[bytes]) -> None:
+        joined, apart = [], []
+        for word in words:
+            text = word.decode()
+            # Words that begin with a blank and end visibly can be encoded in one go and cut apart by their bytes.
+            (joined if word[0] in _BLANKS and not text[-1].isspace() else apart).append(word)
+        found = self.tokenizer.encode_batch_fast([b"".join(joined).decode(), *map(bytes.decode, apart)], add_special_tokens=False)
+        self._known.update((x, np.array(y.ids, np.uint32).tobytes()) for x, y in zip(apart, found[1:]))
+        ids = np.array(found[0].ids, np.uint32)
+        ends = np.cumsum([len(x) for x in joined])
+        cuts = [0, *((np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1) * 4).tolist()]
+        data = ids.tobytes()
+        self._known.update(zip(joined, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        if self._held > _KNOWN_BYTES:
+            # Words that are still in use move back from the older ones.
+            self._known, self._older, self._held = {}, self._known, 0
+        if unseen := [x for x in words if x not in self._known]:
+            self._held += sum(map(len, unseen))
+            self._known.update((x, self._older[x]) for x in unseen if x in self._older)
+            if new := [x for x in unseen if x not in self._older]:
+                self._learn(new)
+        return list(map(self._known.__getitem__, words))
+
+    def _cuts(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Where words start, and the end of the last one."""
+        at = np.flatnonzero(self._starts[data[1:]]) + 1
+        before, earlier = data[at - 1], data[at - 2]
+        after = _AFTER[before]
+        wide = np.flatnonzero(before >= 128)
+        before, earlier = before[wide], earlier[wide]
+        # Of the characters that begin with 0xC3, all but the signs for times and divided by are letters.
+        letters = (earlier == 0xC3) & (before != 0x97) & (before != 0xB7)
+        after[wide] = ~_UNSURE[earlier] * _BLANK + letters * _MARK
+        starts = np.zeros(len(data) + 1, bool)
+        starts[at[after & self._starts[data[at]] > 0]] = True
+        starts[offsets] = True
+        return np.flatnonzero(starts)
+
+    def encode_all(self, texts: pa.Array, end: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (null: empty), each followed by ``end``, and how many each text has."""
+        offsets, data = _offsets_and_bytes(pc.fill_null(texts.cast(pa.large_binary()), b""))
+        cuts = self._cuts(offsets, data)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        known = self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        last = np.searchsorted(cuts, offsets[1:])
+        places = np.insert(words.indices.to_numpy(), last, len(known))
+        ends, ids = _offsets_and_bytes(pa.array([*known, end], pa.large_binary()).take(pa.array(places)))
+        return ids.view(np.uint32), np.diff(ends[last + np.arange(1, len(last) + 1)], prepend=0) // 4
 
     def encode(self, text: str | None) -> bytes:
         """The ids as unsigned 32-bit integers."""
-        words = _WORDS.findall(text or "")
-        if self._held > _KNOWN_CHARACTERS:
-            self._known.clear()
-            self._held = 0
-        if unseen := list(set(words).difference(self._known)):
-            self._learn(unseen)
-        return b"".join(map(self._known.__getitem__, words))
+        return self.encode_all(pa.array([text], pa.string()))[0].tobytes()
+
+
+@lru_cache(maxsize=1)
+def _word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, with the words that it remembers."""
+    return WordEncoder(tokenizer_json)
+
+
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in runs of about ``_PIECE_BYTES`` of text."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _PIECE_BYTES, prepend=-1)).tolist()
+    for start, stop in zip(starts, [*starts[1:], len(batch)]):
+        yield batch.slice(start, stop - start)
 
 
 class WaveletMatrix:
@@ -82,9 +151,12 @@ class WaveletMatrix:
     def __init__(self, planes: list[bytes], length: int):
         self.length = length
         self.planes = [np.frombuffer(x, np.uint8) for x in planes]
-        # Ones before each byte, so that a rank reads one count and one byte.
-        self.ones = [np.concatenate([[0], np.cumsum(np.bitwise_count(x), dtype=np.int64)]) for x in self.planes]
-        self.zeros = [length - int(x[-1]) for x in self.ones]
+        self.zeros = [length - int(np.bitwise_count(x).sum(dtype=np.int64)) for x in self.planes]
+
+    @cached_property
+    def ones(self) -> list[np.ndarray]:
+        """Ones before each byte, so that a rank reads one count and one byte."""
+        return [np.concatenate([[0], np.cumsum(np.bitwise_count(x), dtype=np.int64)]) for x in self.planes]
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
@@ -92,7 +164,8 @@ class WaveletMatrix:
         for level in reversed(range(bits)):
             plane = (ids >> level) & 1 == 1
             planes.append(np.packbits(plane).tobytes())
-            ids = np.concatenate([ids[~plane], ids[plane]])
+            # Places are several times faster than masks, which the processor cannot predict.
+            ids = np.concatenate([ids[np.flatnonzero(~plane)], ids[np.flatnonzero(plane)]])
         return cls(planes, len(ids))
 
     def _rank1(self, level: int, end: int) -> int:
@@ -138,14 +211,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, put back in order plane by plane from the last."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             plane = np.unpackbits(self.planes[level], count=self.length).view(bool)
             earlier = np.empty_like(ids)
-            earlier[~plane] = ids[: self.zeros[level]]
-            earlier[plane] = ids[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            earlier[np.flatnonzero(~plane)] = ids[: self.zeros[level]]
+            earlier[np.flatnonzero(plane)] = ids[self.zeros[level]:] | ids.dtype.type(1 << (len(self.planes) - 1 - level))
             ids = earlier
-        return ids
+        return ids.astype(np.uint32)
 
 
 def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_id: int = END_ID) -> None:
@@ -159,31 +232,36 @@ def write_token_files(documents: DataFrame, tokenizer_json: str, path: str, end_
     ordered = documents.select("doc_id", "text").repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
     shared = spark.sparkContext.broadcast(tokenizer_json)
 
-    def encode(frames):
+    def encode(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = WordEncoder(shared.value), np.uint32(end_id).tobytes()
+        encoder, end = _word_encoder(shared.value), np.uint32(end_id).tobytes()
         bits = max(encoder.vocabulary - 1, end_id, 1).bit_length()
-        part, start, doc_ids, encoded, held = TaskContext.get().partitionId(), 0, [], [], 0
+        part, start, parts, held = TaskContext.get().partitionId(), 0, [], 0
 
         def shard():
-            sizes = np.array([len(x) for x in encoded], np.int64)
-            matrix = WaveletMatrix.build(np.concatenate(encoded), bits)
-            return pd.DataFrame({"part": [part], "part_start": [start], "n_tokens": [held], "bits": [bits],
-                                 "doc_ids": [np.array(doc_ids, np.int64).tobytes()], "doc_tokens": [sizes.tobytes()],
-                                 "planes": [[x.tobytes() for x in matrix.planes]]})
-
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                doc_ids.append(doc_id)
-                encoded.append(np.frombuffer(encoder.encode(text) + end, np.uint32))
-                held += len(encoded[-1])
-                if held >= SHARD_TOKENS:
-                    yield shard()
-                    start, doc_ids, encoded, held = start + held, [], [], 0
-        if doc_ids:
+            doc_ids, sizes, ids = map(np.concatenate, zip(*parts))
+            matrix = WaveletMatrix.build(ids, bits)
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "part_start": [start], "n_tokens": [held], "bits": pa.array([bits], pa.int32()),
+                "doc_ids": [doc_ids.tobytes()], "doc_tokens": [sizes.tobytes()], "planes": [[x.tobytes() for x in matrix.planes]]})
+
+        for batch in batches:
+            for piece in _pieces(batch):
+                doc_ids = piece["doc_id"].to_numpy().astype(np.int64)
+                ids, sizes = encoder.encode_all(piece["text"], end)
+                while len(sizes):
+                    ends = np.cumsum(sizes)
+                    n = min(int(np.searchsorted(ends, SHARD_TOKENS - held)) + 1, len(sizes))
+                    stop = int(ends[n - 1])
+                    parts.append((doc_ids[:n], sizes[:n], ids[:stop]))
+                    doc_ids, sizes, ids, held = doc_ids[n:], sizes[n:], ids[stop:], held + stop
+                    if held >= SHARD_TOKENS:
+                        yield shard()
+                        start, parts, held = start + held, [], 0
+        if parts:
             yield shard()
 
-    ordered.where("doc_id is not null").mapInPandas(encode, _SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
+    ordered.where("doc_id is not null").mapInArrow(encode, _SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -197,7 +275,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def digest(frames):
         for frame in frames:
             for row in frame.itertuples():
-                ids = WaveletMatrix(list(row.planes), row.n_tokens).ids().astype("<u4")
+                ids = WaveletMatrix(list(row.planes), row.n_tokens).ids().astype("<u4", copy=False)
                 sizes = np.frombuffer(row.doc_tokens, np.int64)
                 ends = np.cumsum(sizes)
                 yield pd.DataFrame({"part": row.part, "doc_id": np.frombuffer(row.doc_ids, np.int64),
